@@ -26,11 +26,11 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (F.trim(c) == F.lit(""))
 
 
-def _canonical(s: str | None) -> str | None:
+def _canonical(s: str | None, collapse_spaces: bool = True) -> str | None:
     if s is None:
         return None
     s = unicodedata.normalize("NFC", s).casefold()
-    return " ".join(s.split())
+    return " ".join(s.split()) if collapse_spaces else s.strip()
 
 
 @pandas_udf(T.StringType())
@@ -38,16 +38,24 @@ def _canonical_udf(values: pd.Series) -> pd.Series:
     return values.map(_canonical, na_action="ignore")
 
 
-def canonical_text(c: Column | str) -> Column:
-    """Unicode NFC, case-folded, outer white space removed, inner runs as one space.
+@pandas_udf(T.StringType())
+def _folded_udf(values: pd.Series) -> pd.Series:
+    return values.map(lambda s: _canonical(s, collapse_spaces=False), na_action="ignore")
+
+
+def canonical_text(c: Column | str, collapse_spaces: bool = True) -> Column:
+    """Unicode NFC, case-folded, outer white space removed; inner runs as one space.
+
+    With ``collapse_spaces=False`` inner white space is kept as it is.
 
     Spark has no NFC normalisation, so this is an Arrow-batched pandas UDF.
     Callers apply it to distinct values after an aggregation, where the number
     of rows is the number of spellings rather than the number of ledger lines.
     """
-    return _canonical_udf(F.col(c) if isinstance(c, str) else c)
+    udf = _canonical_udf if collapse_spaces else _folded_udf
+    return udf(F.col(c) if isinstance(c, str) else c)
 
 
-def canonical_text_local(s: str | None) -> str | None:
+def canonical_text_local(s: str | None, collapse_spaces: bool = True) -> str | None:
     """The same canonical form for a Python string, used by tests."""
-    return _canonical(s)
+    return _canonical(s, collapse_spaces)
