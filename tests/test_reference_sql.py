@@ -70,3 +70,26 @@ def test_job_matches_reference_sql(spark, sf001, name):
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+TREND_CASES = [
+    "product_mix_shift",
+    "ytd_budget_attainment",
+    "rolling_three_month_margin",
+    "top_cogs_overruns",
+    "state_margin_rank",
+    "sales_rollup_subtotals",
+    "profit_variance_drivers",
+    "cogs_overrun_concentration",
+    "month_over_month_growth",
+    "budget_miss_streaks",
+]
+
+
+@pytest.mark.parametrize("name", TREND_CASES)
+def test_trend_job_matches_reference_sql(spark, sf001, name):
+    from marginlens.plans import trend_jobs, trend_sql
+
+    job = getattr(trend_jobs, name)
+    sql = getattr(trend_sql, name.upper() + "_SQL")
+    assert_same_rows(job(spark, sf001), sf001, sql)
