@@ -83,16 +83,19 @@ PARSE_ORDER_DATES_SQL = (
 # Money typed.
 PARSE_MONEY_SQL = "SELECT line_key, loaded_at, " + ", ".join(f"{money_sql(c)} AS {c}" for c in MONEY) + " FROM ledger_raw"
 
-# Every non-blank raw row typed, with its month bucket.
-CLEAN_ROWS_SQL = (
-    "SELECT line_key, batch_id, loaded_at, "
-    + ", ".join(f"{typed_sql(c)} AS {c}" for c in LEDGER_COLUMNS)
-    + f", CAST(date_trunc('month', {date_sql('order_date_mdy', 'mdy')}) AS DATE) AS order_month"
-    + f" FROM ledger_raw WHERE NOT {blank_sql('area_code')}"
-)
+def clean_rows_sql(source: str = "ledger_raw") -> str:
+    """Every non-blank row of ``source`` typed, with its month bucket."""
+    return (
+        "SELECT line_key, batch_id, loaded_at, "
+        + ", ".join(f"{typed_sql(c)} AS {c}" for c in LEDGER_COLUMNS)
+        + f", CAST(date_trunc('month', {date_sql('order_date_mdy', 'mdy')}) AS DATE) AS order_month"
+        + f" FROM {source} WHERE NOT {blank_sql('area_code')}"
+    )
 
-# The monthly fact rolled up from the cleaned raw ledger.
-MONTHLY_FACT_FROM_RAW_SQL = f"""
+
+def fact_sql(source: str) -> str:
+    """The monthly fact of typed rows in ``source``."""
+    return f"""
 SELECT order_month, product_line, product_type, product, market, state, market_size, type,
        CAST(sum(sales) AS DECIMAL(38,2)) AS sales,
        CAST(sum(cogs) AS DECIMAL(38,2)) AS cogs,
@@ -102,10 +105,31 @@ SELECT order_month, product_line, product_type, product, market, state, market_s
        CAST(sum(budget_sales) AS DECIMAL(38,2)) AS budget_sales,
        CAST(sum(budget_cogs) AS DECIMAL(38,2)) AS budget_cogs,
        CAST(sum(budget_profit) AS DECIMAL(38,2)) AS budget_profit
-FROM ({CLEAN_ROWS_SQL}) c
+FROM ({source}) c
 GROUP BY ALL
 """
 
+
+# Every non-blank raw row typed, with its month bucket.
+CLEAN_ROWS_SQL = clean_rows_sql()
+
+# The monthly fact rolled up from the cleaned raw ledger.
+MONTHLY_FACT_FROM_RAW_SQL = fact_sql(CLEAN_ROWS_SQL)
+
+# The latest copy of every raw line.
+LATEST_COPIES_SQL = """
+SELECT * FROM ledger_raw QUALIFY row_number() OVER (PARTITION BY line_key ORDER BY loaded_at DESC) = 1
+"""
+
+# The current ledger: latest copy per line, typed, blank winners left out.
+UPSERT_LEDGER_LINES_SQL = clean_rows_sql(f"({LATEST_COPIES_SQL}) latest")
+
+# The monthly fact of the current ledger.
+REFRESH_MONTHLY_FACT_FROM_LOADS_SQL = fact_sql(UPSERT_LEDGER_LINES_SQL)
+
+# The clean ledger without row ids, as batches append it.
+APPEND_NEW_BATCHES_SQL = CLEAN_ROWS_SQL
+
 # Raw and clean row counts.
 COMPARE_RAW_CLEAN_COUNTS_SQL = f"""
 SELECT raw_rows, clean_rows, raw_rows = clean_rows AS passed
@@ -188,3 +212,24 @@ SELECT coalesce(m.batch_id, l.batch_id) AS batch_id, m.source_file, m.status, m.
        coalesce(m.declared_rows = coalesce(l.loaded_rows, 0), false) AS passed
 FROM load_manifest m FULL OUTER JOIN l ON m.batch_id = l.batch_id
 """
+
+_KEYS = "order_month, product_line, product_type, product, market, state, market_size, type"
+_MEASURES = "sales, cogs, total_expenses, profit, marketing, budget_sales, budget_cogs, budget_profit"
+
+# One fact over the typed feed and the current raw-loaded lines, with source row counts.
+COMBINE_FEEDS_MONTHLY_FACT_SQL = f"""
+WITH u AS (
+  SELECT CAST(date_trunc('month', order_date_mdy) AS DATE) AS order_month,
+         product_line, product_type, product, market, state, market_size, type, {_MEASURES}
+  FROM ledger_typed
+  UNION ALL
+  SELECT {_KEYS}, {_MEASURES} FROM ({UPSERT_LEDGER_LINES_SQL}) r
+)
+SELECT {_KEYS},
+       CAST(sum(sales) AS DECIMAL(38,2)) AS sales, CAST(sum(cogs) AS DECIMAL(38,2)) AS cogs,
+       CAST(sum(total_expenses) AS DECIMAL(38,2)) AS total_expenses, CAST(sum(profit) AS DECIMAL(38,2)) AS profit,
+       CAST(sum(marketing) AS DECIMAL(38,2)) AS marketing, CAST(sum(budget_sales) AS DECIMAL(38,2)) AS budget_sales,
+       CAST(sum(budget_cogs) AS DECIMAL(38,2)) AS budget_cogs, CAST(sum(budget_profit) AS DECIMAL(38,2)) AS budget_profit,
+       count(*) AS source_rows
+FROM u GROUP BY ALL
+"""

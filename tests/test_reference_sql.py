@@ -93,3 +93,19 @@ def test_trend_job_matches_reference_sql(spark, sf001, name):
     job = getattr(trend_jobs, name)
     sql = getattr(trend_sql, name.upper() + "_SQL")
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+LOAD_CASES = [
+    "upsert_ledger_lines",
+    "refresh_monthly_fact_from_loads",
+    "append_new_batches",
+    "combine_feeds_monthly_fact",
+]
+
+
+@pytest.mark.parametrize("name", LOAD_CASES)
+def test_load_job_matches_reference_sql(spark, sf001, name):
+    from marginlens.plans import loads
+
+    sql = getattr(cleaning_sql, name.upper() + "_SQL")
+    assert_same_rows(getattr(loads, name)(spark, sf001), sf001, sql)
