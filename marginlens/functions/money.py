@@ -21,14 +21,13 @@ def parse_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     Every ``$`` and comma is removed first.  What is left must be a plain
     decimal number, ignoring surrounding white space; it is rounded half away
     from zero to ``scale`` places.  Empty text, accounting negatives such as
-    ``(12.00)``, junk and values too large for the type give NULL.
+    ``(12.00)``, junk and values too large for the type give NULL.  One
+    regular expression pass: a text that does not match extracts as empty,
+    which casts to NULL.
     """
     stripped = F.translate(_col(c), "$,", "")
     number = F.regexp_extract(stripped, _NUMBER_PATTERN, 1)
-    return F.when(
-        stripped.rlike(_NUMBER_PATTERN),
-        number.try_cast(f"decimal({precision},{scale})"),
-    )
+    return number.try_cast(f"decimal({precision},{scale})")
 
 
 def money_sum(c: Column | str) -> Column:

@@ -15,6 +15,9 @@ _COUNT_PATTERN = r"^\s*([0-9]+)\s*$"
 # A date of one- or two-digit parts and a two-digit year, separated by slashes.
 _YY_DATE_PATTERN = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\s*$"
 
+# White space around a value, as the patterns' \\s matches it.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 # Two-digit years below this pivot fall in the 2000s, the rest in the 1900s.
 CENTURY_PIVOT = 70
 
@@ -27,11 +30,12 @@ def parse_count(c: Column | str) -> Column:
     """Text to a non-negative bigint, NULL for anything but plain digits.
 
     Signs, commas, decimal points, letters, empty text and values beyond the
-    signed 64-bit range all give NULL; leading zeros are allowed.
+    signed 64-bit range all give NULL; leading zeros are allowed.  One regular
+    expression pass: a text that does not match extracts as empty, which
+    casts to NULL.
     """
-    c = _col(c)
-    digits = F.regexp_extract(c, _COUNT_PATTERN, 1)
-    return F.when(c.rlike(_COUNT_PATTERN), digits.try_cast("bigint"))
+    digits = F.regexp_extract(_col(c), _COUNT_PATTERN, 1)
+    return digits.try_cast("bigint")
 
 
 def parse_yy_date(c: Column | str, order: str = "mdy") -> Column:
@@ -44,9 +48,9 @@ def parse_yy_date(c: Column | str, order: str = "mdy") -> Column:
     if order not in ("mdy", "dmy"):
         raise ValueError(f"order must be 'mdy' or 'dmy', not {order!r}")
     c = _col(c)
-    first = F.regexp_extract(c, _YY_DATE_PATTERN, 1)
-    second = F.regexp_extract(c, _YY_DATE_PATTERN, 2)
-    yy = F.regexp_extract(c, _YY_DATE_PATTERN, 3).cast("int")
+    parts = F.split(F.btrim(c, F.lit(WHITE_SPACE)), "/", -1)
+    first, second = F.element_at(parts, 1), F.element_at(parts, 2)
+    yy = F.element_at(parts, 3).cast("int")
     month, day = (first, second) if order == "mdy" else (second, first)
     year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
     text = F.concat_ws("-", year.cast("string"), month, day)

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions import is_blank, money_sum, parse_money
+from marginlens.functions.parse import WHITE_SPACE
 from marginlens.operators.cleaning import typed_columns
+from marginlens.sources.tables import balanced
 from marginlens.schema import COUNTS, DATES, MONEY
 
 # Raw columns that are typed, and therefore validated, by the cleaning job.
@@ -82,40 +84,54 @@ def reconcile_totals(
 
 
 def _only_white_space(c: Column) -> Column:
-    return c.rlike(r"^\s*$")
+    return F.btrim(c, F.lit(WHITE_SPACE)) == F.lit("")
+
+
+def _problem_checks() -> list[tuple[str, str, Column]]:
+    """(problem name, raw column, failing condition) for every validation."""
+    typed = typed_columns()
+    checks = [("missing_area_code", "area_code", is_blank("area_code"))]
+    for c in VALIDATED_COLUMNS:
+        present = F.col(c).isNotNull() & ~_only_white_space(F.col(c))
+        checks.append((f"invalid_{c}", c, present & typed[c].isNull()))
+    return checks
 
 
 def with_problems(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``_problems``, an array of (problem, raw_value) structs.
+    """Raw rows with one boolean flag column ``_p<i>`` per validation, and ``_any``.
 
     ``missing_area_code`` marks a NULL or blank area code.  ``invalid_<col>``
     marks a validated column whose text is present (not NULL, not only white
     space) but types to NULL.  Narrow: computed row by row, no shuffle, so
     valid and failing rows split in one pass.
     """
-    typed = typed_columns()
-    checks = [
-        F.when(
-            is_blank("area_code"),
-            F.struct(F.lit("missing_area_code").alias("problem"), F.col("area_code").alias("raw_value")),
-        )
-    ]
-    for c in VALIDATED_COLUMNS:
-        present = F.col(c).isNotNull() & ~_only_white_space(F.col(c))
-        checks.append(
-            F.when(
-                present & typed[c].isNull(),
-                F.struct(F.lit(f"invalid_{c}").alias("problem"), F.col(c).alias("raw_value")),
-            )
-        )
-    return raw.withColumn("_problems", F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    checks = _problem_checks()
+    flags = [cond.alias(f"_p{i}") for i, (_, _, cond) in enumerate(checks)]
+    flagged = balanced(raw).select("*", *flags)
+    any_flag = F.lit(False)
+    for i in range(len(checks)):
+        any_flag = any_flag | F.col(f"_p{i}")
+    return flagged.withColumn("_any", any_flag)
+
+
+def valid_rows(checked: DataFrame) -> DataFrame:
+    """Rows of :func:`with_problems` output that failed no validation, flags removed."""
+    flags = [c for c in checked.columns if c.startswith("_p") or c == "_any"]
+    return checked.where(~F.col("_any")).drop(*flags)
 
 
 def explode_problems(checked: DataFrame) -> DataFrame:
-    """One row per (raw row, problem); rows without problems are absent."""
-    return checked.select("line_key", "batch_id", "loaded_at", F.explode("_problems").alias("p")).select(
-        "line_key", "batch_id", "loaded_at", "p.problem", "p.raw_value"
+    """One row per (raw row, problem); rows without problems are absent.
+
+    A ``stack`` generator unpivots the flags; unlike exploding an array of
+    structs it stays inside generated code.
+    """
+    checks = _problem_checks()
+    args = ", ".join(f"'{name}', `_p{i}`, `{col}`" for i, (name, col, _) in enumerate(checks))
+    stacked = checked.selectExpr(
+        "line_key", "batch_id", "loaded_at", f"stack({len(checks)}, {args}) AS (problem, _flag, raw_value)"
     )
+    return stacked.where("_flag").drop("_flag")
 
 
 def value_problems(raw: DataFrame) -> DataFrame:

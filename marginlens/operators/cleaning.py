@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from marginlens.functions import is_blank, parse_count, parse_money, parse_yy_date, trim_spaces
 from marginlens.schema import COUNTS, DIMENSIONS, LEDGER_COLUMNS, MONEY
+from marginlens.session import checkpoint_root
+from marginlens.sources.tables import balanced
 
 # Load metadata carried through cleaning unchanged.
 LOAD_COLUMNS = ["line_key", "batch_id", "loaded_at"]
@@ -91,7 +93,7 @@ def add_order_month(df: DataFrame, date_col: str = "order_date_mdy") -> DataFram
 
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Blank rows dropped, every column typed, ``order_month`` added; no key yet."""
-    return add_order_month(type_ledger(drop_blank_rows(raw)))
+    return add_order_month(type_ledger(drop_blank_rows(balanced(raw))))
 
 
 def assign_row_ids(df: DataFrame, buckets: int = 1024, chunk: int = 1 << 20) -> DataFrame:
@@ -99,20 +101,29 @@ def assign_row_ids(df: DataFrame, buckets: int = 1024, chunk: int = 1 << 20) ->
 
     Identical rows are first counted with a partial aggregate, so a group of
     copies that holds a large share of the table is combined map-side.  Each
-    distinct row gets a contiguous id range, ordered by a hash bucket and then
-    by all columns; bucket offsets come from a table of at most ``buckets``
+    distinct row gets a contiguous id range, ordered by a hash bucket, then by
+    a 64-bit content hash (which settles nearly every comparison in the sort
+    prefix) and then by all columns; bucket offsets come from a table of at most ``buckets``
     rows.  The ranges are expanded in chunks of ``chunk`` ids, so even a
     huge group of copies is spread over many tasks.  The ids a distinct row
     content receives depend only on the table's contents, not on its
     partitioning.
+
+    The distinct rows are checkpointed (written once to the session's
+    checkpoint folder): both the per-row ranges and the bucket offsets read
+    them, so the input is computed once and a lost executor recomputes from
+    the checkpoint rather than from the raw scan.
     """
     columns = df.columns
+    checkpoint_root(df.sparkSession)
     distinct = (
         df.groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets)))
+        .withColumn("_hash", F.xxhash64(*columns))
+        .withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(buckets)))
+        .checkpoint(eager=True)
     )
-    order = [F.col(c).asc_nulls_first() for c in columns]
+    order = [F.col("_hash"), *[F.col(c).asc_nulls_first() for c in columns]]
     within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = distinct.withColumn("_before", F.coalesce(F.sum("_copies").over(within), F.lit(0)))
     totals = ranged.groupBy("_bucket").agg(F.sum("_copies").alias("_bucket_rows"))

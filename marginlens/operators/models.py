@@ -294,13 +294,12 @@ def anomalous_lines(lines: DataFrame, z: float = ANOMALY_Z, bulk: float = BULK_F
         robust_z("_margin_dev", "_margin_mad").alias("margin_z"),
         (F.col("sales") / F.col("_sales_med")).alias("size_ratio"),
     )
-    reasons = F.filter(
+    reasons = F.array_compact(
         F.array(
             F.when(F.col("cogs_z") > z, F.lit("cogs_rate")),
             F.when(F.col("margin_z") > z, F.lit("margin_rate")),
             F.when(F.col("size_ratio") > bulk, F.lit("bulk_size")),
-        ),
-        lambda r: r.isNotNull(),
+        )
     )
     return scored.withColumn("reasons", reasons).where(F.size("reasons") > 0)
 

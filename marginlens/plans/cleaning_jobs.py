@@ -92,16 +92,20 @@ def retrim_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store every failing raw value with its problem, and load the valid rows.
+    """Store every failing raw value with its problem, and load the rows around them.
 
-    The problem rows go to table ``quarantine``; raw rows without any problem
-    are cleaned and stored as ``clean_valid_lines``, so the load goes on
-    while bad rows are held back.  Returns the stored problem rows.
+    The problem rows go to table ``quarantine``.  Every non-blank raw row is
+    typed and stored in table ``clean_load``, partitioned by ``held_back``:
+    rows with any problem sit in ``held_back=true``, valid rows in
+    ``held_back=false``, so the load goes on while bad rows are held back and
+    the split needs no filter over the typed rows.  Returns the problem rows.
     """
     checked = audits.with_problems(ledger_raw(spark, base_dir))
     problems = save_table(audits.explode_problems(checked), "quarantine")
-    valid = checked.where(F.size("_problems") == 0).drop("_problems")
-    save_table(cleaning.clean_rows(valid), "clean_valid_lines")
+    typed = cleaning.add_order_month(
+        cleaning.type_ledger(cleaning.drop_blank_rows(checked), [*cleaning.LOAD_COLUMNS, "_any"])
+    ).withColumnRenamed("_any", "held_back")
+    save_table(typed, "clean_load", partition_by=["held_back"])
     return problems
 
 
