@@ -240,3 +240,44 @@ def budget_miss_streaks(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("months"),
         F.sum(F.col("budget_sales") - F.col("sales")).cast("decimal(38,2)").alias("total_shortfall"),
     ).drop("_island")
+
+
+def margin_erosion_trend(fact: DataFrame, keys: list[str] = ["product_line", "market"]) -> DataFrame:
+    """Whether margin is eroding structurally, per product line and market.
+
+    Monthly margin is Σprofit÷Σsales per month.  ``slope_per_year`` is the
+    least-squares slope of monthly margin against the month index, times
+    twelve; ``first_year_margin`` and ``last_year_margin`` are Σprofit÷Σsales
+    over the first and last twelve calendar months of the series, and
+    ``margin_change`` their difference.  A series is ``eroding`` when both
+    the slope and the change are negative.
+    """
+    s = rollup_sums(_dated(fact), ["order_month", *keys], ["sales", "profit"]).withColumn("_idx", month_index())
+    s = s.withColumn("_m", ratio("profit", "sales").cast("double"))
+    bounds = Window.partitionBy(*keys)
+    s = s.withColumn("_lo", F.min("_idx").over(bounds)).withColumn("_hi", F.max("_idx").over(bounds))
+    first = F.col("_idx") < F.col("_lo") + 12
+    last = F.col("_idx") > F.col("_hi") - 12
+    out = s.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.min("order_month").alias("first_month"),
+        F.max("order_month").alias("last_month"),
+        (F.regr_slope("_m", "_idx") * F.lit(12.0)).alias("slope_per_year"),
+        F.sum(F.when(first, F.col("profit"))).cast("decimal(38,2)").alias("_fp"),
+        F.sum(F.when(first, F.col("sales"))).cast("decimal(38,2)").alias("_fs"),
+        F.sum(F.when(last, F.col("profit"))).cast("decimal(38,2)").alias("_lp"),
+        F.sum(F.when(last, F.col("sales"))).cast("decimal(38,2)").alias("_ls"),
+    )
+    out = out.withColumn("first_year_margin", ratio("_fp", "_fs")).withColumn("last_year_margin", ratio("_lp", "_ls"))
+    change = (F.col("last_year_margin") - F.col("first_year_margin")).cast(RATIO_TYPE)
+    return out.select(
+        *keys,
+        "months",
+        "first_month",
+        "last_month",
+        "slope_per_year",
+        "first_year_margin",
+        "last_year_margin",
+        change.alias("margin_change"),
+        F.coalesce((F.col("slope_per_year") < 0) & (change < 0), F.lit(False)).alias("eroding"),
+    )

@@ -173,7 +173,9 @@ def late_lines(raw: DataFrame, late_after_days: int = 60) -> DataFrame:
     """Per order month: lines, late lines, late sales and the longest delay.
 
     A line is late when it loads more than ``late_after_days`` days after the
-    first day of the month following its order month.
+    first day of the month following its order month.  Load times are
+    compared as wall-clock times without a zone, as they are stored, so the
+    session's time zone cannot shift a line across the limit.
     """
     rows = cleaning.drop_blank_rows(raw).select(
         "loaded_at",
@@ -181,9 +183,10 @@ def late_lines(raw: DataFrame, late_after_days: int = 60) -> DataFrame:
         cleaning.parsed_money(["sales"])[0],
     ).where(F.col("order_date_mdy").isNotNull())
     month = F.trunc("order_date_mdy", "month")
-    closed = F.add_months(month, 1).cast("timestamp")
-    delay_seconds = F.unix_seconds(F.col("loaded_at").cast("timestamp")) - F.unix_seconds(closed)
-    late = F.col("loaded_at").cast("timestamp") > closed + F.expr(f"INTERVAL {late_after_days} DAYS")
+    closed = F.add_months(month, 1).cast("timestamp_ntz")
+    loaded = F.col("loaded_at").cast("timestamp_ntz")
+    delay_seconds = F.timestamp_diff("SECOND", closed, loaded)
+    late = loaded > closed + F.expr(f"INTERVAL {late_after_days} DAYS")
     marked = rows.select(
         month.alias("order_month"),
         late.alias("_late"),

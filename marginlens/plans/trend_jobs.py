@@ -56,3 +56,8 @@ def month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 def budget_miss_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive months with sales below budget."""
     return trends.budget_miss_streaks(typed_fact(spark, base_dir))
+
+
+def margin_erosion_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Structural margin erosion per product line and market."""
+    return trends.margin_erosion_trend(typed_fact(spark, base_dir))
