@@ -96,7 +96,7 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     return add_order_month(type_ledger(drop_blank_rows(balanced(raw))))
 
 
-def assign_row_ids(df: DataFrame, buckets: int = 1024, chunk: int = 1 << 20) -> DataFrame:
+def assign_row_ids(df: DataFrame, buckets: int = 1 << 16, chunk: int = 1 << 20) -> DataFrame:
     """Append ``row_id``: the dense ids 1..n, repeatable between runs.
 
     Identical rows are first counted with a partial aggregate, so a group of
@@ -107,7 +107,10 @@ def assign_row_ids(df: DataFrame, buckets: int = 1024, chunk: int = 1 << 20) ->
     rows.  The ranges are expanded in chunks of ``chunk`` ids, so even a
     huge group of copies is spread over many tasks.  The ids a distinct row
     content receives depend only on the table's contents, not on its
-    partitioning.
+    partitioning.  ``buckets`` is fixed rather than derived from the
+    cluster, because the ids depend on it; 65536 buckets keep the per-bucket
+    sorts small and many-tasked on a large table, while the offsets table
+    stays a 65536-row broadcast.
 
     The distinct rows are checkpointed (written once to the session's
     checkpoint folder): both the per-row ranges and the bucket offsets read
@@ -180,9 +183,27 @@ def current_lines(raw: DataFrame) -> DataFrame:
     return clean_rows(latest_copies(raw))
 
 
+def update_columns(df: DataFrame, assignments: dict[str, Column], where: Column | None = None) -> DataFrame:
+    """Rewrite columns on the rows that match ``where``; other rows are unchanged.
+
+    ``assignments`` maps a column name to its new value.  A row where
+    ``where`` is NULL keeps its values, as a SQL ``UPDATE ... WHERE`` would.
+    Without ``where`` every row is rewritten.  Each new value keeps the
+    column's type, so the table's schema never changes.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    updated = {}
+    for name, value in assignments.items():
+        if name not in types:
+            raise ValueError(f"no column named {name!r}")
+        new = value.cast(types[name])
+        updated[name] = new if where is None else F.when(where, new).otherwise(F.col(name))
+    return df.withColumns(updated)
+
+
 def retrim_dimensions(typed: DataFrame) -> DataFrame:
     """Re-trim the seven dimensions of an already typed ledger; idempotent."""
-    return trim_dimensions(typed)
+    return update_columns(typed, {c: trim_spaces(c) for c in DIMENSIONS})
 
 
 __all__ = [
@@ -198,6 +219,7 @@ __all__ = [
     "parsed_dates",
     "parsed_money",
     "retrim_dimensions",
+    "update_columns",
     "trim_dimensions",
     "trimmed_dimensions",
     "type_ledger",

@@ -9,10 +9,10 @@ is small and splits when one file holds a large share of the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.schema import CSV_HEADERS, LEDGER_COLUMNS
+from marginlens.schema import CSV_HEADERS, LEDGER_COLUMNS, RAW_SCHEMA
 
 # A whole line of comma-separated fields; a quoted field may hold commas and
 # doubled quotes, an unquoted field holds neither commas nor quotes.
@@ -92,3 +92,39 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_name", "line_no", "line", F.col("_problem").alias("reason")
     )
     return rows, quarantine
+
+
+def read_ledger_files(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """Raw ledger rows from delivered CSV files, read with Spark's CSV reader.
+
+    For files that share one header layout (the first file's header names
+    the columns).  Every field is read as text, so typing stays with the
+    cleaning rules and a bad value never fails the read; quoting follows the
+    usual CSV rules (a doubled quote inside quotes is a quote).  CSV cannot
+    tell an empty field from a missing one, and both are read as NULL.
+    Header names map to ledger column names, a ledger column without a
+    header is NULL, and an unknown header raises ``ValueError``.  The load
+    metadata columns are NULL, since plain files carry none.
+
+    Files are split across tasks by size.  ``multi_line`` allows line breaks
+    inside quoted fields, at the cost of reading each file in one task.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    names = {}
+    for column in df.columns:
+        header = column.removeprefix(_BOM).strip()
+        if header not in CSV_HEADERS:
+            raise ValueError(f"unknown ledger CSV header: {header!r}")
+        names[CSV_HEADERS[header]] = column
+    body = [
+        (F.col(f"`{names[c]}`") if c in names else F.lit(None)).cast("string").alias(c) for c in LEDGER_COLUMNS
+    ]
+    meta = [F.lit(None).cast(RAW_SCHEMA[c].dataType).alias(c) for c in ("line_key", "batch_id", "loaded_at")]
+    return df.select(*meta, *body)
