@@ -1,4 +1,8 @@
-"""Each job equals its DuckDB reference SQL over the sf0.01 tables."""
+"""Each job equals its DuckDB reference SQL over the sf0.01 tables and the odd rows.
+
+The odd tables hold nulls, repeated rows and repeated keys, so every job is
+also checked where grouping, null handling and latest-copy rules matter most.
+"""
 
 from __future__ import annotations
 
@@ -66,7 +70,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name", ["budget_vs_actual_variance", "parse_money", "parse_order_dates", "quarantine_bad_values"])
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
@@ -87,12 +91,14 @@ TREND_CASES = [
 
 
 @pytest.mark.parametrize("name", TREND_CASES)
-def test_trend_job_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("data", ["sf001", "odd_dir"])
+def test_trend_job_matches_reference_sql(spark, request, data, name):
     from marginlens.plans import trend_jobs, trend_sql
 
+    base = request.getfixturevalue(data)
     job = getattr(trend_jobs, name)
     sql = getattr(trend_sql, name.upper() + "_SQL")
-    assert_same_rows(job(spark, sf001), sf001, sql)
+    assert_same_rows(job(spark, base), base, sql)
 
 
 LOAD_CASES = [
@@ -104,8 +110,10 @@ LOAD_CASES = [
 
 
 @pytest.mark.parametrize("name", LOAD_CASES)
-def test_load_job_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("data", ["sf001", "odd_dir"])
+def test_load_job_matches_reference_sql(spark, request, data, name):
     from marginlens.plans import loads
 
+    base = request.getfixturevalue(data)
     sql = getattr(cleaning_sql, name.upper() + "_SQL")
-    assert_same_rows(getattr(loads, name)(spark, sf001), sf001, sql)
+    assert_same_rows(getattr(loads, name)(spark, base), base, sql)
