@@ -74,7 +74,7 @@ def schedule(docs: DataFrame, ramps: Sequence[float] = RAMPS, **targets: object)
     sized = checkpointed(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), **targets)
     named = sized.join(sources.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")))
-    placed = with_total_before(named.drop("source", "__source"), "source_no", "doc_id", "size", "before")
+    placed = with_total_before(named.drop("source", "__source"), "source_no", ["doc_id", "size"], "size", "before")
 
     ramp = _repeating(ramps, F.col("source_no"))
     taken = F.round("target").cast("long")

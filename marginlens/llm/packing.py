@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marginlens.llm.running import with_total_before
+from marginlens.llm.text import checkpointed
 from marginlens.llm.tokens import word_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -152,7 +153,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> Data
     schema = "__class int, __ranges array<struct<first:long,each:long,sequence:long>>"
     table = pieces.sparkSession.createDataFrame([(i, ranges[i]) for i in used], schema)
 
-    ranked = with_total_before(classed.withColumn("__one", F.lit(1)), "__class", "doc_id", "__one", "__rank")
+    ranked = with_total_before(classed.withColumn("__one", F.lit(1)), "__class", ["doc_id", "start", "length"], "__one", "__rank")
     mine = F.element_at(F.filter("__ranges", lambda x: x.first <= F.col("__rank")), -1)
     placed = (
         ranked.join(F.broadcast(table), "__class")
@@ -163,3 +164,11 @@ def assign_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> Data
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).select(
         *pieces.columns, "sequence_id", "offset"
     )
+
+
+def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Encode, cut and place whole documents: a row per piece with its ``ids`` and place.
+
+    See ``token_pieces`` and ``assign_sequences``.
+    """
+    return assign_sequences(checkpointed(token_pieces(docs, tokenizer, capacity)), capacity)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -130,15 +131,15 @@ def fit_quality(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> Factor
     return machine
 
 
-def with_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
-    """Add ``score``, the probability of good quality, replacing a column of that name.
+def with_quality(docs: DataFrame, machine: FactorisationMachine, name: str = "score") -> DataFrame:
+    """Add the probability of good quality as column ``name``, replacing one of that name.
 
     Null and empty texts are scored by their structure, like any other text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     @F.pandas_udf("double")
-    def score(texts):
-        return texts.map(shared.value.score, na_action=None).astype(float)
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(shared.value.score).astype(float)
 
-    return docs.withColumn("score", score(F.coalesce("text", F.lit(""))))
+    return docs.withColumn(name, score(F.coalesce("text", F.lit(""))))
