@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
@@ -9,7 +10,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker keeps at hand; the store starts anew when full.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 2_000_000
+#: Punctuation that may follow a word.
+ENDINGS = b".,;:!?#$%&*"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -20,26 +23,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes each distinct word once.
 
-    It serves tokenizers that drop white space and never join words across it.
+    It serves tokenizers that lower-case, drop white space, and never join words
+    across it or letters with the punctuation after them.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
-        self.known: dict[str, bytes] = {}
+        # The letters a to z need neither normalising nor splitting.
+        bare = json.loads(definition) | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None}
+        self.letters = Tokenizer.from_str(json.dumps(bare))
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        parts = text.replace("\n", " ").split(" ")
-        new = [part for part in dict.fromkeys(parts) if part not in self.known]
+        parts = text.encode().lower().split()
+        new = set(parts).difference(self.known)
         if new:
             if len(self.known) > WORDS_KEPT:
                 self.known.clear()
-                new = list(dict.fromkeys(parts))
-            for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+                new = set(parts)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, parts))
 
+    def _learn(self, new: set[bytes]) -> None:
+        ended = []
+        for part in new:
+            word = part.rstrip(ENDINGS)
+            if word != part and word[-1:].isalpha():
+                ended.append((part, word, part[len(word) :]))
+        whole = new.difference([part for part, _, _ in ended])
+        whole.update([word for _, word, _ in ended], [ending for _, _, ending in ended])
+        missing = whole.difference(self.known)
+        letters = [word for word in missing if word.isalpha()]
+        for tokenizer, some in ((self.letters, letters), (self.tokenizer, list(missing.difference(letters)))):
+            encoded = tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
+            self.known.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(some, encoded, strict=True))
+        self.known.update((part, self.known[word] + self.known[ending]) for part, word, ending in ended)
+
 
 @lru_cache(maxsize=1)
 def word_encoder(definition: str) -> WordEncoder:
