@@ -18,25 +18,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathered: their minimum is aggregated and joined back.  Self-loops and
     repeated edges do no harm; an empty graph has no rows.
     """
-    current = checkpointed(
-        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    )
-    state = _state(current)
-    while True:
+    current = checkpointed(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    while not _only_stars(current):
         both = current.union(current.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        kept = large.union(least.where("least < a").select("a", "least")).distinct()
+        kept = checkpointed(large.union(least.where("least < a").select("a", "least")).distinct())
+        if _only_stars(kept):
+            current = kept
+            break
         least = kept.groupBy("a").agg(F.min("b").alias("least"))
         small = kept.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         current = checkpointed(small.union(least.select("a", "least")).distinct())
-        before, state = state, _state(current)
-        if state == before:
-            break
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
 
 
-def _state(edges: DataFrame) -> tuple:
-    """A digest of the edges that changes whenever they do."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every edge leads from a node with no other edge to a root."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    # A node may have one edge up, or any number of edges down, but not both.
+    tangled = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > least")
+    return tangled.isEmpty()

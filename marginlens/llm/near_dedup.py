@@ -40,8 +40,8 @@ LEAST_SHINGLES = 300
 MATRIX_COLUMNS = 8192
 
 _random = np.random.default_rng(5)
-_FLIPS = _random.integers(0, 2**32, (COORDINATES, 1), dtype=np.uint32)
-_FACTORS = _random.integers(0, 2**32, (COORDINATES, 1), dtype=np.uint32) | np.uint32(1)
+_FLIPS = _random.integers(0, 2**64, (COORDINATES, 1), dtype=np.uint64)
+_FACTORS = _random.integers(0, 2**64, (COORDINATES, 1), dtype=np.uint64) | np.uint64(1)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -68,12 +68,14 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The MinHash values of a non-empty shingle set, one for each coordinate."""
-    low = shingles.astype(np.uint32)
-    least = np.full(COORDINATES, 2**32 - 1, np.uint32)
-    for start in range(0, len(low), 2048):
-        np.minimum(least, ((low[start : start + 2048] ^ _FLIPS) * _FACTORS).min(axis=1), out=least)
-    return least
+    """The MinHash values of a non-empty shingle set, one for each coordinate.
+
+    They have 64 bits, so that long texts, whose values are small, do not agree by chance.
+    """
+    least = np.full(COORDINATES, 2**64 - 1, np.uint64)
+    for start in range(0, len(shingles), 1024):
+        np.minimum(least, ((shingles[start : start + 1024] ^ _FLIPS) * _FACTORS).min(axis=1), out=least)
+    return least.view(np.int64)
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +85,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shingles = shingle_set(text.as_py())
             sizes.append(len(shingles))
             keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-            signatures.append(signature(shingles).astype(np.int64) if len(shingles) else None)
+            signatures.append(signature(shingles) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "set_key", "signature"],
@@ -93,15 +95,15 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _candidates(sets: DataFrame) -> DataFrame:
     """Edges between distinct sets that connect all pairs with enough matches."""
     postings = sets.select("member", F.posexplode("signature").alias("at", "value")).select(
-        "member", F.shiftleft("at", 32).bitwiseOR(F.col("value")).alias("posting")
+        "member", F.xxhash64("at", "value").alias("posting")
     )
     frequent = postings.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
     rarest_first = F.array_sort(F.collect_list(F.struct("n", "posting")))
     shared = postings.join(frequent, "posting").groupBy("member").agg(rarest_first.alias("shared"))
     # Values that no other set has come first in the prefix, so only the rest of it is left for shared ones.
     left = F.size("shared") - (MATCHES - 1)
-    profiles = checkpointed(shared.where(left > 0).withColumn("prefix", F.slice("shared", 1, left)))
-    posted = profiles.select("member", F.explode("prefix").alias("at")).select("member", "at.posting", "at.n")
+    profiles = checkpointed(shared.where(left > 0))
+    posted = profiles.select("member", F.explode(F.slice("shared", 1, left)).alias("at")).select("member", "at.posting", "at.n")
 
     short = posted.where(F.col("n") <= SHORT_LIST)
     pairs = (
