@@ -169,6 +169,15 @@ def assign_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> Data
 def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode, cut and place whole documents: a row per piece with its ``ids`` and place.
 
-    See ``token_pieces`` and ``assign_sequences``.
+    See ``token_pieces`` and ``assign_sequences``.  Places depend on lengths alone,
+    so the ids are made a second time and shuffled once, rather than stored and
+    moved through every step.
     """
-    return assign_sequences(checkpointed(token_pieces(docs, tokenizer, capacity)), capacity)
+    keys = ["__doc", "start", "__content"]
+    pieces = token_pieces(docs, tokenizer, capacity).withColumns(
+        {"__doc": F.coalesce("doc_id", F.lit(-1)), "__content": F.xxhash64("doc_id", "length", "ids")}
+    )
+    placed = assign_sequences(checkpointed(pieces.drop("ids")), capacity)
+    # Pieces that agree in these keys are copies, as where a document is used twice.
+    ids = pieces.groupBy(keys).agg(F.first("ids").alias("ids"))
+    return placed.join(ids, keys).select("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
