@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from marginlens.functions import is_blank, money_sum, parse_money
 from marginlens.functions.parse import WHITE_SPACE
 from marginlens.operators.cleaning import typed_columns
-from marginlens.sources.tables import balanced
 from marginlens.schema import COUNTS, DATES, MONEY
 
 # Raw columns that are typed, and therefore validated, by the cleaning job.
@@ -107,7 +106,7 @@ def with_problems(raw: DataFrame) -> DataFrame:
     """
     checks = _problem_checks()
     flags = [cond.alias(f"_p{i}") for i, (_, _, cond) in enumerate(checks)]
-    flagged = balanced(raw).select("*", *flags)
+    flagged = raw.select("*", *flags)
     any_flag = F.lit(False)
     for i in range(len(checks)):
         any_flag = any_flag | F.col(f"_p{i}")

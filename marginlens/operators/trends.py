@@ -147,11 +147,13 @@ def sales_rollup_subtotals(fact: DataFrame) -> DataFrame:
 def _money_times_ratio(money: Column, rate: Column) -> Column:
     """``money * rate`` rounded half away from zero to cents, with one rounding.
 
-    The operands are narrowed so the exact product fits ``decimal(38,8)``;
-    Spark then rounds it once to two places.
+    The whole part of the rate gives an exact number of cents, so only the
+    product with its fraction, which has the same sign, needs rounding.
     """
-    exact = money.cast("decimal(23,2)") * rate.cast("decimal(14,6)")
-    return F.round(exact, 2).cast("decimal(38,2)")
+    narrow = money.cast("decimal(20,2)")
+    whole = F.when(rate < 0, F.ceil(rate)).otherwise(F.floor(rate)).cast("decimal(17,0)")
+    fraction = (rate - whole).cast("decimal(7,6)")
+    return (narrow * whole + F.round(narrow * fraction, 2)).cast("decimal(38,2)")
 
 
 def profit_variance_drivers(fact: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marginlens.session import checkpoint_root
 
 
+#: Names the folder of stored tables.
+TABLES_SETTING = "spark.marginlens.tables.dir"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -39,16 +43,23 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it atomically where the store allows."""
+    """Write a small text file; an older one stays until the rename replaces it."""
     fs, jpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{time.time_ns()}")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    files.rename(files.makeQualified(tmp), files.makeQualified(jpath), replace)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has just made and no longer needs."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -69,8 +80,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def tables_root(spark: SparkSession) -> str:
-    """Where stored tables live: under the session's shared checkpoint folder."""
-    return os.path.join(checkpoint_root(spark), "marginlens", "tables")
+    """Where stored tables live, the same folder for every application.
+
+    It is the setting ``spark.marginlens.tables.dir``, or else a subfolder of the
+    folder set in ``spark.checkpoint.dir``.  Only sessions with neither keep their
+    tables in their own checkpoint folder, for as long as that lasts.
+    """
+    settings = spark.sparkContext.getConf()
+    own = settings.get(TABLES_SETTING, None)
+    shared = settings.get("spark.checkpoint.dir", None)
+    return own or os.path.join(shared or checkpoint_root(spark), "marginlens", "tables")
 
 
 def table_folder(spark: SparkSession, name: str, root: str | None = None) -> str:

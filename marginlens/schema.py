@@ -112,7 +112,7 @@ RAW_SCHEMA = T.StructType(
     [
         T.StructField("line_key", T.LongType()),
         T.StructField("batch_id", T.LongType()),
-        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
     ]
     + [T.StructField(c, T.StringType()) for c in LEDGER_COLUMNS]
 )

@@ -14,27 +14,28 @@ from pyspark.sql import functions as F
 
 from marginlens.schema import CSV_HEADERS, LEDGER_COLUMNS, RAW_SCHEMA
 
-# A whole line of comma-separated fields; a quoted field may hold commas and
-# doubled quotes, an unquoted field holds neither commas nor quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
-
-# A comma outside quotes: an even number of quotes follows it to the end.
-_SPLIT_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it.  A field that starts with a quote runs to the
+# closing quote; any other runs to the next comma, with quotes as plain text.  The
+# possessive quantifiers never backtrack, so fields may be of any length.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 
 _BOM = "﻿"
 
 
 def _strip_line_end(c: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
+
+
+def raw_fields(c: Column) -> Column:
+    """Fields of a CSV line as written, with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD_PATTERN), F.lit(1))
 
 
-def split_fields(c: Column) -> Column:
-    """Fields of a well-formed CSV line, unquoted; empty fields are empty strings."""
-    parts = F.split(c, _SPLIT_PATTERN, -1)
+def unquoted(fields: Column) -> Column:
+    """Field texts without enclosing quotes; empty fields are empty strings."""
     return F.transform(
-        parts,
+        fields,
         lambda f: F.when(
             f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(f),
@@ -42,11 +43,12 @@ def split_fields(c: Column) -> Column:
 
 
 def line_problem(text: Column, fields: Column, expected: int) -> Column:
-    """Why a data line cannot be loaded, or NULL when it can."""
+    """Why a data line with these raw fields cannot be loaded, or NULL when it can."""
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     return (
         F.when((quotes % 2) == 1, F.lit("unbalanced_quote"))
-        .when(~text.rlike(_LINE_PATTERN), F.lit("malformed_quoting"))
+        # Text that belongs to no field, as after a closing quote, is missing from the fields.
+        .when(F.array_join(fields, ",") != text, F.lit("malformed_quoting"))
         .when(F.size(fields) != expected, F.concat(F.lit("field_count_"), F.size(fields).cast("string")))
     )
 
@@ -63,7 +65,7 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name",
         F.transform(
-            split_fields(F.regexp_replace(text, f"^{_BOM}", "")),
+            unquoted(raw_fields(F.regexp_replace(text, f"^{_BOM}", ""))),
             lambda name: F.trim(name),
         ).alias("_names"),
     )
@@ -71,7 +73,7 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     headers = headers.withColumn("_header_ok", F.size(F.array_intersect("_names", known)) == len(CSV_HEADERS))
 
     data = lines.where(F.col("line_no") > 1).withColumn("_text", text).where(F.col("_text") != "")
-    data = data.withColumn("_fields", split_fields(F.col("_text")))
+    data = data.withColumn("_fields", raw_fields(F.col("_text")))
     joined = data.join(headers, "file_name", "left")
     problem = (
         F.when(F.col("_names").isNull(), F.lit("missing_header"))
@@ -80,8 +82,9 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     checked = joined.withColumn("_problem", problem)
 
+    values = unquoted(F.col("_fields"))
     columns = [
-        F.try_element_at(F.col("_fields"), F.array_position(F.col("_names"), F.lit(header)).cast("int")).alias(name)
+        F.try_element_at(values, F.array_position(F.col("_names"), F.lit(header)).cast("int")).alias(name)
         for header, name in CSV_HEADERS.items()
     ]
     by_name = {c: col for c, col in zip(CSV_HEADERS.values(), columns)}
@@ -97,8 +100,8 @@ def parse_csv_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_ledger_files(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
     """Raw ledger rows from delivered CSV files, read with Spark's CSV reader.
 
-    For files that share one header layout (the first file's header names
-    the columns).  Every field is read as text, so typing stays with the
+    For files that share one header layout: a file whose header names other
+    columns, or the same in another order, fails the read.  Every field is read as text, so typing stays with the
     cleaning rules and a bad value never fails the read; quoting follows the
     usual CSV rules (a doubled quote inside quotes is a quote).  CSV cannot
     tell an empty field from a missing one, and both are read as NULL.
@@ -112,6 +115,7 @@ def read_ledger_files(spark: SparkSession, path: str | list[str], multi_line: bo
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")

@@ -48,20 +48,6 @@ def product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "product_catalog")
 
 
-def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the session's parallelism when a scan yields fewer splits.
-
-    Parsing text is CPU-bound, so a table stored as one large row group would
-    otherwise be typed by a single task.  A scan with at least
-    ``min_partitions`` splits (the default parallelism by default), which is
-    every large table on a cluster, is returned unchanged with no shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def describe_columns(df: DataFrame) -> DataFrame:
     """Column positions, names and simple type names; reads the schema only."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]

@@ -6,8 +6,10 @@ import csv
 import os
 from collections import Counter
 
+import pytest
+
 from marginlens.schema import CSV_HEADERS, LEDGER_COLUMNS
-from marginlens.sources.csv_files import parse_csv_lines
+from marginlens.sources.csv_files import parse_csv_lines, read_ledger_files
 
 
 def brute_force(lines):
@@ -82,3 +84,25 @@ def test_quoting_rules(spark):
     assert got[0]["sales"] == ""
     reasons = {r.line_no: r.reason for r in quarantine.collect()}
     assert reasons == {4: "unbalanced_quote", 5: "field_count_2"}
+
+
+def test_quotes_carriage_returns_and_very_long_fields(spark):
+    """Made-up lines: quotes inside an unquoted field, two carriage returns, a long quoted field."""
+    header = ",".join(CSV_HEADERS)
+    rest = "," * (len(CSV_HEADERS) - 1)
+    long = 'x,""' * 50_000
+    lines = [header, 'a "b" c' + rest, "last" + rest + "end\r\r", f'"{long}"' + rest, '"closed"more' + rest, rest]
+    df = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    rows, quarantine = parse_csv_lines(df)
+    first, final = list(CSV_HEADERS.values())[0], list(CSV_HEADERS.values())[-1]
+    found = {r["line_no"]: (r[first], r[final]) for r in rows.collect()}
+    assert found == {2: ('a "b" c', ""), 3: ("last", "end\r"), 4: (long.replace('""', '"'), ""), 6: ("", "")}
+    assert [(r["line_no"], r["reason"]) for r in quarantine.collect()] == [(5, "malformed_quoting")]
+
+
+def test_files_with_another_header_order_fail_the_read(spark, tmp_path):
+    headers = list(CSV_HEADERS)
+    for name, order in (("a", headers), ("b", headers[::-1])):
+        (tmp_path / f"{name}.csv").write_text(",".join(order) + "\n" + ",".join(order) + "\n")
+    with pytest.raises(Exception, match="header"):
+        read_ledger_files(spark, str(tmp_path)).collect()
