@@ -36,8 +36,9 @@ SHORT_LIST = 32
 #: Shingles in a block of documents that are compared in one task, and the least a document counts.
 BLOCK_SHINGLES = 300_000
 LEAST_SHINGLES = 300
-#: Columns of the comparison matrix held at once.
-MATRIX_COLUMNS = 8192
+#: Columns of the membership matrix, and rows of the comparison, held at once.
+MATRIX_COLUMNS = 2048
+MATRIX_ROWS = 256
 
 _random = np.random.default_rng(5)
 _FLIPS = _random.integers(0, 2**64, (COORDINATES, 1), dtype=np.uint64)
@@ -142,8 +143,10 @@ def linked_forest(sets: list[np.ndarray]) -> np.ndarray:
         held = np.zeros((len(sets), min(MATRIX_COLUMNS, int(columns[high - 1]) - start + 1)), np.float32)
         held[owners[low:high], columns[low:high] - start] = 1
         common += held @ held.T
-    both = common.astype(np.int64)
-    linked = 100 * both >= SIMILARITY_PERCENT * (sizes[:, None] + sizes[None, :] - both)
+    linked = np.empty(common.shape, bool)
+    for low in range(0, len(sets), MATRIX_ROWS):
+        both = common[low : low + MATRIX_ROWS].astype(np.int64)
+        linked[low : low + MATRIX_ROWS] = 100 * both >= SIMILARITY_PERCENT * (sizes[low : low + MATRIX_ROWS, None] + sizes - both)
     labels = np.full(len(sets), -1)
     for i in range(len(sets)):
         if labels[i] < 0:

@@ -9,8 +9,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker keeps at hand; the store starts anew when full.
-WORDS_KEPT = 2_000_000
+#: Words whose ids a worker keeps at hand, about 110 MB; the store starts anew when full.
+WORDS_KEPT = 700_000
 #: Punctuation that may follow a word.
 ENDINGS = b".,;:!?#$%&*"
 
