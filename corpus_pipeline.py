@@ -18,6 +18,9 @@ from marginlens.llm.text import documents
 from marginlens.llm.tokens import tokenizer_file
 from marginlens.session import work_folder
 
+#: The column that carries the training order from mixing to packing.
+POSITION = "training_position"
+
 
 def _like(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with ``n_chars`` (if any) counted anew for changed texts."""
@@ -45,13 +48,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat and cut documents so that each source reaches its share, in training order."""
-    return _like(mixing.mix(docs), docs)
+    """Repeat and cut documents so that each source reaches its share, each use with its training position."""
+    return _like(mixing.mix(docs, POSITION), docs.withColumn(POSITION, F.lit(0.0)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every piece, with its place in the packed sequences."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
+    """Token ids of every piece, with its place in packed sequences that follow the training order."""
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), position=POSITION)
 
 
 STAGES = [

@@ -92,10 +92,11 @@ def schedule(docs: DataFrame, ramps: Sequence[float] = RAMPS, **targets: object)
     return placed.select("doc_id", "size", "source_size", "target", F.when(F.col("size") > 0, uses).otherwise(F.array()).alias("uses"))
 
 
-def mix(docs: DataFrame, **options: object) -> DataFrame:
+def mix(docs: DataFrame, position: str | None = None, **options: object) -> DataFrame:
     """The training corpus: ``docs`` with a row for each use, in training order.
 
-    Adds no columns.  ``text`` is cut after the last used word where a use stops
+    Adds no columns but the one that ``position`` names, if any: the time of each
+    use, from 0 to 1, which keeps the order where the table is stored.  ``text`` is cut after the last used word where a use stops
     early.  Rows with a null doc_id are left out, as no schedule can name them.
     """
     plan = schedule(docs, **options).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
@@ -106,5 +107,5 @@ def mix(docs: DataFrame, **options: object) -> DataFrame:
         docs.join(uses, "doc_id")
         .withColumn("text", F.when(F.col("__words") < F.col("__size"), cut).otherwise(F.col("text")))
         .orderBy("__position", "doc_id")
-        .select(docs.columns)
+        .select(*docs.columns, *([F.col("__position").alias(position)] if position else []))
     )

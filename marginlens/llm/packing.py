@@ -6,6 +6,10 @@ classes, whatever the number of documents.  A linear program over patterns, the
 ways to fill a sequence, is solved on it.  Knapsack dynamic programming finds
 the next pattern worth adding at the current prices.  Rounded pattern counts
 become ranges of ranks, which pieces look up by their own rank within a class.
+
+Documents that come with a training position are packed in windows of it, each
+with a program of its own, so that sequences hold pieces of about the same time
+and their numbers follow the training order.
 """
 
 from __future__ import annotations
@@ -28,15 +32,20 @@ END_ID = 1
 CLASSES = 128
 #: The program ends when it is proven this close to the least number of sequences.
 GAP = 0.005
+#: Pieces that one window of the training order holds, on average.
+WINDOW_PIECES = 4_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID, position: str | None = None
+) -> DataFrame:
     """Encode whole documents and cut them into pieces of at most ``capacity`` ids.
 
     ``tokenizer`` is the path of a tokenizers file whose tokens never span white
     space.  Each document ends with ``end_id``.  Returns a row per piece:
     ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, little-endian
-    unsigned 32-bit integers.  A null or empty text is the end id alone.
+    unsigned 32-bit integers.  A null or empty text is the end id alone.  If
+    ``position`` names a column, each piece also has its document's ``position``.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -48,20 +57,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
                 rows: list[tuple] = []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
+                places = part.column("position").to_pylist()
+                for doc_id, text, place in zip(part.column("doc_id").to_pylist(), part.column("text"), places, strict=True):
                     ids = encoder.encode(text.as_py() or "") + end
                     total = len(ids) // 4
                     rows += [
-                        (doc_id, at, min(capacity, total - at), total, ids[4 * at : 4 * (at + capacity)])
+                        (doc_id, at, min(capacity, total - at), total, ids[4 * at : 4 * (at + capacity)], place)
                         for at in range(0, total, capacity)
                     ]
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.float64()]
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids", "position"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        encode, "doc_id long, start long, length long, doc_tokens long, ids binary"
+    place = (F.col(position) if position else F.lit(None)).cast("double").alias("position")
+    pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", place).mapInArrow(
+        encode, "doc_id long, start long, length long, doc_tokens long, ids binary, position double"
     )
+    return pieces if position else pieces.drop("position")
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -166,18 +178,89 @@ def assign_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> Data
     )
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def place_in_order(lengths: np.ndarray, positions: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and offset of each piece, for pieces sorted by training position.
+
+    Pieces of a length class fill its places in the order of training, and the
+    uses of each pattern are spread evenly over it.  Sequences are numbered from 0
+    by the mean position of their pieces.
+    """
+    unit = -(-capacity // CLASSES)
+    whole = lengths == capacity
+    classes = np.where(whole, 0, -(-lengths // unit))
+    sequence = np.zeros(len(lengths), np.int64)
+    sizes, demand = np.unique(classes[~whole], return_counts=True)
+    count = 0
+    if len(sizes):
+        plan = cutting_patterns(sizes, demand, capacity // unit)
+        when = np.concatenate([(np.arange(times) + 0.5) / times for _, times in plan])
+        used = np.repeat(np.arange(len(plan)), [times for _, times in plan])[np.argsort(when, kind="stable")]
+        count = len(used)
+        for i, size in enumerate(sizes):
+            each = np.array([pattern[i] for pattern, _ in plan])[used]
+            members = np.flatnonzero(classes == size)
+            sequence[members] = np.repeat(np.arange(count), each)[: len(members)]
+    sequence[whole] = count + np.arange(whole.sum())
+    _, sequence, members = np.unique(sequence, return_inverse=True, return_counts=True)
+    number = np.empty(len(members), np.int64)
+    number[np.argsort(np.bincount(sequence, positions) / members, kind="stable")] = np.arange(len(members))
+    sequence = number[sequence]
+    by_sequence = np.argsort(sequence, kind="stable")
+    ends = np.cumsum(lengths[by_sequence])
+    first = np.searchsorted(sequence[by_sequence], sequence[by_sequence])
+    offset = np.empty(len(lengths), np.int64)
+    offset[by_sequence] = ends - lengths[by_sequence] - (ends - lengths[by_sequence])[first]
+    return sequence, offset
+
+
+def assign_in_order(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Like ``assign_sequences``, with sequences numbered in training order.
+
+    Also reads ``position``, from 0 to 1 and spread about evenly.  Training is cut
+    into windows of about ``WINDOW_PIECES`` pieces.  A sequence holds pieces of one
+    window, in training order, and its number is higher than those of all earlier
+    windows.
+    """
+    windows = -(-pieces.count() // WINDOW_PIECES)
+    window = F.least(F.floor(F.col("position") * windows), F.lit(windows - 1)).cast("long")
+
+    def place(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in ("position", "doc_id", "start")])
+        lengths, positions = (table.column(name).to_numpy() for name in ("length", "position"))
+        sequence, offset = place_in_order(lengths, positions, capacity)
+        return table.append_column("__sequence", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
+    placed = checkpointed(
+        pieces.withColumn("__window", window)
+        .groupBy("__window")
+        .applyInArrow(place, f"{columns}, __window long, __sequence long, offset long")
+    )
+    # One row per window: far fewer than pieces.
+    sizes = placed.groupBy("__window").agg((F.max("__sequence") + 1).alias("__size"))
+    earlier = Window.orderBy("__window").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("__window", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    return placed.join(before, "__window").select(
+        *pieces.columns, (F.col("__before") + F.col("__sequence")).alias("sequence_id"), "offset"
+    )
+
+
+def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, position: str | None = None) -> DataFrame:
     """Encode, cut and place whole documents: a row per piece with its ``ids`` and place.
 
-    See ``token_pieces`` and ``assign_sequences``.  Places depend on lengths alone,
-    so the ids are made a second time and shuffled once, rather than stored and
-    moved through every step.
+    See ``token_pieces`` and ``assign_sequences``.  If ``position`` names a column
+    with each document's training position, from 0 to 1, the sequences follow it as
+    in ``assign_in_order``, and pieces have it as ``position``.  Places depend on
+    lengths and positions alone, so the ids are made a second time and shuffled
+    once, rather than stored and moved through every step.
     """
     keys = ["__doc", "start", "__content"]
-    pieces = token_pieces(docs, tokenizer, capacity).withColumns(
+    pieces = token_pieces(docs, tokenizer, capacity, position=position).withColumns(
         {"__doc": F.coalesce("doc_id", F.lit(-1)), "__content": F.xxhash64("doc_id", "length", "ids")}
     )
-    placed = assign_sequences(checkpointed(pieces.drop("ids")), capacity)
+    assign = assign_in_order if position else assign_sequences
+    placed = assign(checkpointed(pieces.drop("ids")), capacity)
     # Pieces that agree in these keys are copies, as where a document is used twice.
     ids = pieces.groupBy(keys).agg(F.first("ids").alias("ids"))
-    return placed.join(ids, keys).select("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
+    order = ["position"] if position else []
+    return placed.join(ids, keys).select("doc_id", "start", "length", "doc_tokens", "ids", *order, "sequence_id", "offset")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from llm import plain
@@ -135,6 +136,30 @@ def test_packing_gives_each_id_one_place(odd):
         assert [offset for offset, _ in sorted(placed)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_packed_sequences_follow_the_training_order(spark, monkeypatch):
+    monkeypatch.setattr(packing, "WINDOW_PIECES", 100)
+    docs = table(spark, {i: prose(i, 5 + i * 7 % 90) for i in range(500)} | {1000: prose(1000, 900)})
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    expected = sorted((r.doc_id, r[corpus_pipeline.POSITION]) for r in mixed.collect())
+    rows = packing.pack(mixed, tokenizer_file("word_bpe_49k.json"), 256, corpus_pipeline.POSITION).collect()
+    assert sorted((r.doc_id, r.position) for r in rows if r.start == 0) == expected
+    sequences = defaultdict(list)
+    for r in rows:
+        assert len(r.ids) == 4 * r.length
+        sequences[r.sequence_id].append((r.offset, r.length, r.position))
+    assert sorted(sequences) == list(range(len(sequences)))
+    for placed in sequences.values():
+        ends = np.cumsum([length for _, length, _ in sorted(placed)])
+        assert [offset for offset, _, _ in sorted(placed)] == [0, *ends[:-1]] and ends[-1] <= 256
+        positions = [position for _, _, position in sorted(placed)]
+        assert positions == sorted(positions)
+    windows = -(-len(rows) // 100)
+    spans = [{int(position * windows) for _, _, position in sequences[i]} for i in sorted(sequences)]
+    assert all(len(span) == 1 for span in spans)
+    means = [np.mean([position for _, _, position in sequences[i]]) for i in sorted(sequences)]
+    assert (np.diff(means) >= -1e-12).all()
+
+
 def test_patterns_cover_demand_with_few_sequences():
     rng = np.random.default_rng(3)
     sizes = np.arange(1, 64)
