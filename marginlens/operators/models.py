@@ -1,26 +1,27 @@
 """Planning models over the ledger: budget raking, forecasts, risk, outliers, segments.
 
 Each model first aggregates the ledger with Spark to the grain it works on
-(cells, months, territories) and runs its iterations or fits as Spark jobs;
-the fits use Spark ML, so training data stays distributed.
+(cells, months, territories).  Raking fits its few cells on the driver; the other
+fits use Spark ML, so training data stays distributed.
 """
 
 from __future__ import annotations
 
+from decimal import Context
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions import money_sum
+from marginlens.operators.raking import can_be_scaled, scaled
 from marginlens.operators.trends import month_index
 
 # Relative tolerance on both margins at which raking stops.
 RAKE_TOLERANCE = 1e-9
 
-# Iterations after which raking gives up and reports that no table exists.
-RAKE_MAX_ITERATIONS = 2000
-
-# Iterations between convergence checks and lineage cuts during raking.
-RAKE_CHECK_EVERY = 10
+# Holds every digit of a decimal(38,2).
+EXACT = Context(prec=40)
 
 
 def budget_cells(typed: DataFrame) -> DataFrame:
@@ -37,58 +38,33 @@ def budget_cells(typed: DataFrame) -> DataFrame:
     return cells.where(F.col("seed_budget") > 0)
 
 
-def _margin_error(cells: DataFrame, a: DataFrame, b: DataFrame, rows: DataFrame, cols: DataFrame) -> float:
-    fitted = cells.join(a, "market").join(b, "product_line").withColumn("_x", F.col("_s") * F.col("_a") * F.col("_b"))
-    row_err = fitted.groupBy("market").agg(F.sum("_x").alias("_fit")).join(rows, "market").select(
-        (F.abs(F.col("_fit") - F.col("_r")) / F.abs(F.col("_r"))).alias("_e")
-    )
-    col_err = fitted.groupBy("product_line").agg(F.sum("_x").alias("_fit")).join(cols, "product_line").select(
-        (F.abs(F.col("_fit") - F.col("_k")) / F.abs(F.col("_k"))).alias("_e")
-    )
-    worst = row_err.unionByName(col_err).agg(F.max("_e").alias("e")).first()["e"]
-    return float("inf") if worst is None else float(worst)
-
-
-def rake_budget(
-    typed: DataFrame,
-    tolerance: float = RAKE_TOLERANCE,
-    max_iterations: int = RAKE_MAX_ITERATIONS,
-    check_every: int = RAKE_CHECK_EVERY,
-) -> DataFrame:
+def rake_budget(typed: DataFrame, tolerance: float = RAKE_TOLERANCE) -> DataFrame:
     """Rescale seed budgets by market and line factors so both margins match actual sales.
 
-    Iterative proportional fitting: alternately scale each market's row to
-    its actual total and each line's column to its actual total.  The factor
-    tables are DataFrames updated by joins and group sums; every
-    ``check_every`` iterations the lineage is cut with a reliable checkpoint
-    and the largest relative margin error is measured.  If a margin total is
-    not positive or the fit does not converge, no such table exists and
-    ``raked_budget`` is NULL everywhere.
+    A market or line whose actual total is zero gets zero budgets.  If no such
+    table without negative budgets exists, ``raked_budget`` is NULL everywhere.
+    The cells, one row per market and product line, are fitted on the driver.
     """
-    cells = budget_cells(typed).checkpoint()
-    seeds = cells.select("market", "product_line", F.col("seed_budget").cast("double").alias("_s"))
-    rows = cells.groupBy("market").agg(F.sum(F.col("actual").cast("double")).alias("_r"))
-    cols = cells.groupBy("product_line").agg(F.sum(F.col("actual").cast("double")).alias("_k"))
-    rows, cols = rows.checkpoint(), cols.checkpoint()
-
-    feasible = rows.where(F.col("_r") <= 0).limit(1).count() == 0 and cols.where(F.col("_k") <= 0).limit(1).count() == 0
-    converged = False
-    a = rows.select("market", F.lit(1.0).alias("_a"))
-    b = cols.select("product_line", F.lit(1.0).alias("_b"))
-    if feasible and seeds.limit(1).count() > 0:
-        for i in range(1, max_iterations + 1):
-            row_fit = seeds.join(b, "product_line").groupBy("market").agg(F.sum(F.col("_s") * F.col("_b")).alias("_f"))
-            a = row_fit.join(rows, "market").select("market", (F.col("_r") / F.col("_f")).alias("_a"))
-            col_fit = seeds.join(a, "market").groupBy("product_line").agg(F.sum(F.col("_s") * F.col("_a")).alias("_f"))
-            b = col_fit.join(cols, "product_line").select("product_line", (F.col("_k") / F.col("_f")).alias("_b"))
-            if i % check_every == 0:
-                a, b = a.checkpoint(), b.checkpoint()
-                if _margin_error(seeds, a, b, rows, cols) <= tolerance:
-                    converged = True
-                    break
-    raked = F.col("_s") * F.col("_a") * F.col("_b") if converged else F.lit(None).cast("double")
-    out = cells.join(seeds, ["market", "product_line"]).join(a, "market", "left").join(b, "product_line", "left")
-    return out.select("market", "product_line", "seed_budget", raked.alias("raked_budget"))
+    cells = budget_cells(typed).collect()
+    markets = {name: i for i, name in enumerate(sorted({c.market for c in cells}))}
+    lines = {name: i for i, name in enumerate(sorted({c.product_line for c in cells}))}
+    at = [(markets[c.market], lines[c.product_line]) for c in cells]
+    seeds = np.zeros((len(markets), len(lines)))
+    actual = np.zeros(seeds.shape, object)
+    for cell, c in zip(at, cells, strict=True):
+        seeds[cell] = float(c.seed_budget)
+        actual[cell] = int(c.actual.scaleb(2, EXACT))
+    raked: list[float | None] = [None] * len(cells)
+    if cells and can_be_scaled(seeds > 0, actual):
+        rows, columns = (actual.sum(axis=i).astype(float) / 100 for i in (1, 0))
+        table, used = np.zeros(seeds.shape), np.ix_(rows > 0, columns > 0)
+        if table[used].size:
+            table[used] = scaled(seeds[used], rows[rows > 0], columns[columns > 0], tolerance)
+        raked = [float(table[cell]) for cell in at]
+    return typed.sparkSession.createDataFrame(
+        [(c.market, c.product_line, c.seed_budget, x) for c, x in zip(cells, raked, strict=True)],
+        "market string, product_line string, seed_budget decimal(38,2), raked_budget double",
+    )
 
 
 def monthly_series(fact: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marginlens.operators import models, sketches
@@ -105,6 +106,32 @@ def test_rake_without_solution_is_null(spark):
     assert len(out) == 1 and out[0].raked_budget is None
 
 
+def _raked(spark, seeds, sales):
+    rows = [
+        (f"M{i}", f"L{j}", Decimal(seed), Decimal(sales[i][j]))
+        for i, line in enumerate(seeds)
+        for j, seed in enumerate(line)
+        if seed
+    ]
+    df = spark.createDataFrame(rows, "market string, product_line string, budget_sales decimal(20,2), sales decimal(20,2)")
+    return {(int(r.market[1:]), int(r.product_line[1:])): r.raked_budget for r in models.rake_budget(df).collect()}
+
+
+def test_rake_finds_a_table_that_plain_iterations_approach_slowly(spark):
+    # Made-up cells: alternate scaling of rows and columns takes 3,800 rounds to match these totals.
+    got = _raked(spark, [[1, 1], [1, 1_000_000]], [[500, 500], [500, 500]])
+    table = np.array([[got[i, j] for j in range(2)] for i in range(2)])
+    assert np.allclose([table.sum(axis=0), table.sum(axis=1)], 1000, rtol=2e-9, atol=0)
+    assert table[0, 0] * table[1, 1] / (table[0, 1] * table[1, 0]) == pytest.approx(1_000_000)
+
+
+def test_rake_decides_whether_a_table_exists(spark):
+    # Made-up cells. Both markets sell in L0, and only M1 in L1, which sells more than M1 does.
+    assert set(_raked(spark, [[5, 0], [2, 2]], [[9, 0], [-3, 4]]).values()) == {None}
+    # A market without sales gets no budget; the others still match.
+    assert _raked(spark, [[5, 5], [2, 2]], [[3, -3], [1, 7]]) == pytest.approx({(0, 0): 0, (0, 1): 0, (1, 0): 4, (1, 1): 4})
+
+
 def test_forecast_beats_naive_on_held_out_month(spark, sf001):
     fact = typed_fact(spark, sf001)
     last = fact.agg(F.max("order_month")).first()[0]
