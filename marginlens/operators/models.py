@@ -208,56 +208,75 @@ def budget_miss_risk(fact: DataFrame, keys: list[str] = ["product_line", "market
     )
 
 
-# Robust z-score above which a line's rate counts as unusual.
+# Robust z-score above which a line's rate or amount counts as unusual.
 ANOMALY_Z = 6.0
 
 # Sales this many times the group's median mark a bulk line.
 BULK_FACTOR = 100.0
 
+# Where more than half of a group agrees, its spread counts as at least this much:
+# of sales for rates, and of the group's median for amounts.
+LEAST_SPREAD = 0.005
+
+# What is compared with the group: rates of sales, and amounts without their sign.
+LINE_MEASURES = ["cogs_rate", "margin_rate", "cogs_amount", "margin_amount"]
+
 
 def line_rates(lines: DataFrame) -> DataFrame:
-    """COGS and margin as fractions of sales, per line with positive sales."""
-    return lines.where(F.col("sales") > 0).select(
+    """COGS and margin of every line as fractions of sales (NULL without sales) and as amounts."""
+    sold = F.when(F.col("sales") != 0, F.col("sales"))
+    return lines.select(
         "source",
         "line_key",
         "product",
         "state",
         F.col("sales").cast("double").alias("sales"),
-        (F.col("cogs") / F.col("sales")).cast("double").alias("cogs_rate"),
-        (F.col("margin") / F.col("sales")).cast("double").alias("margin_rate"),
+        (F.col("cogs") / sold).cast("double").alias("cogs_rate"),
+        (F.col("margin") / sold).cast("double").alias("margin_rate"),
+        F.abs("cogs").cast("double").alias("cogs_amount"),
+        F.abs("margin").cast("double").alias("margin_amount"),
     )
 
 
 def anomalous_lines(lines: DataFrame, z: float = ANOMALY_Z, bulk: float = BULK_FACTOR) -> DataFrame:
-    """Lines whose cost or margin rate, or size, is unusual for their product and territory.
+    """Lines whose cost or margin, or size, is unusual for their product and territory.
 
     Each (product, state) group gets medians and median absolute deviations
     from mergeable quantile sketches; lines are compared with their group by
-    a robust z-score (0.6745 * deviation / MAD).  Group statistics are one
-    row per group, joined back to the lines.
+    a robust z-score (0.6745 * deviation / MAD).  Where more than half of a
+    group agrees, the MAD is 0 and the 90th percentile of the deviations takes
+    its place, or ``LEAST_SPREAD`` if that is more.  Lines are compared by their
+    rates, and those without positive sales also by their amounts.  Group
+    statistics are one row per group, joined back to the lines.
     """
     rates = line_rates(lines)
     group = ["product", "state"]
     med = rates.groupBy(*group).agg(
-        F.percentile_approx("cogs_rate", 0.5, 10000).alias("_cogs_med"),
-        F.percentile_approx("margin_rate", 0.5, 10000).alias("_margin_med"),
-        F.percentile_approx("sales", 0.5, 10000).alias("_sales_med"),
+        *[F.percentile_approx(m, 0.5, 10000).alias(f"_{m}_med") for m in LINE_MEASURES],
+        F.percentile_approx(F.when(F.col("sales") != 0, F.abs("sales")), 0.5, 10000).alias("_sales_med"),
     )
     dev = rates.join(med, [rates[g].eqNullSafe(med[g]) for g in group]).select(
-        rates["*"], "_cogs_med", "_margin_med", "_sales_med"
-    )
-    dev = dev.withColumn("_cogs_dev", F.abs(F.col("cogs_rate") - F.col("_cogs_med"))).withColumn(
-        "_margin_dev", F.abs(F.col("margin_rate") - F.col("_margin_med"))
+        rates["*"],
+        "_sales_med",
+        *[F.abs(F.col(m) - F.col(f"_{m}_med")).alias(f"_{m}_dev") for m in LINE_MEASURES],
+        *[f"_{m}_med" for m in LINE_MEASURES],
     )
     mad = dev.groupBy(*group).agg(
-        F.percentile_approx("_cogs_dev", 0.5, 10000).alias("_cogs_mad"),
-        F.percentile_approx("_margin_dev", 0.5, 10000).alias("_margin_mad"),
+        *[F.percentile_approx(f"_{m}_dev", [0.5, 0.9], 10000).alias(f"_{m}_spread") for m in LINE_MEASURES]
+    )
+    scored = dev.join(mad, [dev[g].eqNullSafe(mad[g]) for g in group]).select(
+        dev["*"], *[f"_{m}_spread" for m in LINE_MEASURES]
     )
-    scored = dev.join(mad, [dev[g].eqNullSafe(mad[g]) for g in group]).select(dev["*"], "_cogs_mad", "_margin_mad")
 
-    def robust_z(deviation: str, spread: str) -> Column:
-        return F.when(F.col(spread) > 0, F.lit(0.6745) * F.col(deviation) / F.col(spread))
+    def robust_z(measure: str) -> Column:
+        half, most = F.col(f"_{measure}_spread")[0], F.col(f"_{measure}_spread")[1]
+        # An amount's least spread is a cent, where the median itself is 0.
+        least = F.greatest(F.col(f"_{measure}_med") * LEAST_SPREAD, F.lit(0.01)) if "amount" in measure else F.lit(LEAST_SPREAD)
+        # In a normal distribution the 90th percentile of deviations is 1.645 standard deviations, the median 0.6745.
+        spread = F.when(half > 0, half).otherwise(F.greatest(most * (0.6745 / 1.645), least))
+        return F.lit(0.6745) * F.col(f"_{measure}_dev") / spread
 
+    unsold = ~F.coalesce(F.col("sales") > 0, F.lit(False))
     scored = scored.select(
         "source",
         "line_key",
@@ -266,14 +285,18 @@ def anomalous_lines(lines: DataFrame, z: float = ANOMALY_Z, bulk: float = BULK_F
         "sales",
         "cogs_rate",
         "margin_rate",
-        robust_z("_cogs_dev", "_cogs_mad").alias("cogs_z"),
-        robust_z("_margin_dev", "_margin_mad").alias("margin_z"),
-        (F.col("sales") / F.col("_sales_med")).alias("size_ratio"),
+        robust_z("cogs_rate").alias("cogs_z"),
+        robust_z("margin_rate").alias("margin_z"),
+        F.when(unsold, robust_z("cogs_amount")).alias("cogs_amount_z"),
+        F.when(unsold, robust_z("margin_amount")).alias("margin_amount_z"),
+        (F.abs("sales") / F.col("_sales_med")).alias("size_ratio"),
     )
     reasons = F.array_compact(
         F.array(
             F.when(F.col("cogs_z") > z, F.lit("cogs_rate")),
             F.when(F.col("margin_z") > z, F.lit("margin_rate")),
+            F.when(F.col("cogs_amount_z") > z, F.lit("cogs_amount")),
+            F.when(F.col("margin_amount_z") > z, F.lit("margin_amount")),
             F.when(F.col("size_ratio") > bulk, F.lit("bulk_size")),
         )
     )

@@ -177,6 +177,26 @@ def test_anomalies_flag_injected_lines(spark):
     assert all(k >= 900 for k in flagged)
 
 
+def test_anomalies_cover_lines_without_sales_and_groups_that_agree(spark):
+    # Made-up lines: 60 of 100 share one rate in P, all but the odd ones do in Q.
+    rows = [("typed", i, "P", "S", 100, 40 if i < 60 else 38 + i % 5, 60) for i in range(100)]
+    rows += [("typed", 100 + i, "Q", "S", 100, 40, 60) for i in range(20)]
+    rows += [("typed", 900, "P", "S", 100, 95, 60), ("typed", 901, "Q", "S", 100, 40, 5)]
+    rows += [("typed", 902, "P", "S", 0, 5000, 60), ("typed", 903, "P", "S", None, 40, -7000)]
+    rows += [("typed", 904, "P", "S", -100, -90, -60), ("typed", 905, "P", "S", -50000, -20000, -30000)]
+    # A plain return of a sale, and a line without sales at the usual cost.
+    rows += [("typed", 800, "P", "S", -100, -40, -60), ("typed", 801, "P", "S", 0, 40, 60)]
+    df = spark.createDataFrame(
+        [(*r[:4], *(None if x is None else Decimal(x) for x in r[4:])) for r in rows],
+        "source string, line_key long, product string, state string, sales decimal(10,2), cogs decimal(10,2), margin decimal(10,2)",
+    )
+    flagged = {r.line_key: set(r.reasons) for r in models.anomalous_lines(df).collect()}
+    assert set(flagged) == set(range(900, 906))
+    assert flagged[900] == {"cogs_rate"} and flagged[901] == {"margin_rate"}
+    assert flagged[902] == {"cogs_amount"} and flagged[903] == {"margin_amount"}
+    assert "cogs_rate" in flagged[904] and "bulk_size" in flagged[905]
+
+
 def test_segments_separate_distinct_cost_mixes(spark):
     # Made-up territories in two clearly different cost mixes.
     rows = []
