@@ -80,12 +80,14 @@ def forecast_next_month(fact: DataFrame, keys: list[str] = ["product_line", "mar
     The forecast for month m + 1 is the sales of month m - 11 (the same
     month a year before) times the ratio of the last twelve months' sales to
     the twelve before them.  A series without that history falls back to the
-    mean of its last three months present.  Every series is forecast for the
+    mean of its own last three months with sales, however old.  Every series is forecast for the
     month after the latest month in the whole ledger.
     """
     s = monthly_series(fact, keys, ["sales"]).withColumn("_v", F.col("sales").cast("double"))
     last_idx = s.agg(F.max("_idx").alias("_last"))
-    s = s.crossJoin(F.broadcast(last_idx))
+    sold = F.col("_v").isNotNull()
+    latest = Window.partitionBy(*keys, sold).orderBy(F.desc("_idx"))
+    s = s.withColumn("_age", F.row_number().over(latest)).crossJoin(F.broadcast(last_idx))
 
     def at(lo: int, hi: int) -> Column:
         in_range = F.col("_idx").between(F.col("_last") + lo, F.col("_last") + hi)
@@ -96,14 +98,12 @@ def forecast_next_month(fact: DataFrame, keys: list[str] = ["product_line", "mar
         at(-11, -11).alias("_same_month"),
         at(-11, 0).alias("_last12"),
         at(-23, -12).alias("_prev12"),
-        F.count(F.when(F.col("_idx") > F.col("_last") - 3, 1)).alias("_recent_n"),
-        at(-2, 0).alias("_recent"),
+        F.avg(F.when(F.col("_age") <= 3, F.col("_v"))).alias("_recent_mean"),
         F.count(F.lit(1)).alias("history_months"),
     )
     seasonal = F.col("_same_month") * F.col("_last12") / F.col("_prev12")
     usable = F.col("_same_month").isNotNull() & (F.col("_prev12") > 0) & F.col("_last12").isNotNull()
-    recent_mean = F.col("_recent") / F.col("_recent_n")
-    forecast = F.when(usable, seasonal).otherwise(recent_mean)
+    forecast = F.when(usable, seasonal).otherwise(F.col("_recent_mean"))
     next_idx = F.col("_last") + 1
     next_month = F.make_date(
         F.floor((next_idx - 1) / 12).cast("int"), ((next_idx - 1) % 12 + 1).cast("int"), F.lit(1)

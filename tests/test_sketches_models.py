@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import defaultdict
+from datetime import date
 from decimal import Decimal
 
 import duckdb
@@ -151,6 +152,16 @@ def test_forecast_beats_naive_on_held_out_month(spark, sf001):
     assert sum(errors) / len(errors) < 0.5
 
 
+def test_forecast_falls_back_to_the_last_months_with_sales(spark):
+    # Made-up months: A is current, B ended two years before, C has gaps and a month without sales.
+    months = {"A": {"2024-12": 7}, "B": {"2022-01": 900, "2022-02": 10, "2022-03": 20, "2022-04": 60}}
+    months["C"] = {"2023-01": 900, "2023-02": 1, "2023-09": 2, "2024-10": 6, "2024-11": None}
+    rows = [(k, "M", date.fromisoformat(f"{m}-01"), v if v is None else Decimal(v)) for k, s in months.items() for m, v in s.items()]
+    fact = spark.createDataFrame(rows, "product_line string, market string, order_month date, sales decimal(10,2)")
+    found = {r.product_line: (r.forecast_sales, r.forecast_month) for r in models.forecast_next_month(fact).collect()}
+    assert found == {k: (v, date(2025, 1, 1)) for k, v in {"A": 7, "B": 30, "C": 3}.items()}
+
+
 def test_miss_model_held_out_accuracy(spark, sf001):
     features = models.miss_features(typed_fact(spark, sf001)).where(F.col("label").isNotNull())
     cut = features.agg(F.percentile_approx("_idx", 0.75)).first()[0]
