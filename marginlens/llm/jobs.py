@@ -52,10 +52,15 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of each document a mix of 1.5 times the corpus takes."""
+    """How many words of each document a mix of 1.5 times the corpus takes, and when in training.
+
+    Rows are in the order of their first use; documents that are not used come last.
+    """
     planned = mixing.schedule(documents(spark, base_dir))
     taken = F.aggregate("uses", F.lit(0).cast("long"), lambda total, use: total + use.words)
-    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    positions = F.transform("uses", lambda use: use.position).alias("positions")
+    used = planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), positions)
+    return used.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from marginlens.llm import (
     components,
+    jobs,
     line_dedup,
     mixing,
     near_dedup,
@@ -229,6 +230,16 @@ def test_mix_reaches_targets_and_repeats_nothing_too_often(spark):
     assert sorted(rows) == sorted(mixing.schedule(docs.repartition(3)).collect())
 
 
+def test_source_mix_lists_documents_in_training_order(spark, tmp_path):
+    docs = table(spark, {i: prose(i, 1 + i % 50) for i in range(200)} | {1000: None})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.source_mix(spark, str(tmp_path)).collect()
+    expected = {r.doc_id: [use.position for use in r.uses] for r in mixing.schedule(docs).collect()}
+    assert {r.doc_id: r.positions for r in rows} == expected
+    first = [r.positions[0] if r.positions else 2 for r in rows]
+    assert first == sorted(first) and rows[-1].doc_id == 1000
+
+
 def test_toxicity_holds_on_unseen_texts(spark):
     insults = ["blorgface", "wumpnose", "grizzlepot"]
 
