@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.llm import (
+    bpe,
+    hard_negatives,
     line_dedup,
     mixing,
     near_dedup,
     outliers,
     packing,
     quality,
+    runs,
     secrets,
     token_spans,
     topk_search,
@@ -111,3 +114,50 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text counts of each document and whether it fits its language and source."""
     return outliers.outlying_texts(documents(spark, base_dir)).drop("distance")
+
+
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How often each text repeats a phrase back to back: all runs as a digest, and the strongest one.
+
+    The strongest run has the most periods; of equal ones, the first counts.
+    """
+    found = runs.with_runs(docs.select("doc_id", "text"))
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    strongest = F.aggregate(
+        "runs",
+        none,
+        lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        _sha256(F.array_join(lines, "")).alias("runs_sha256"),
+        _sha256(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def encoded_and_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of each document's byte-pair ids, and a digest of the text decoded from them."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    encoded = bpe.with_ids(documents(spark, base_dir).select("doc_id", "text"), definition)
+    return bpe.with_text(encoded, definition).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join("ids", ",")).alias("ids_sha256"),
+        _sha256(F.col("text")).alias("decoded_sha256"),
+    )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """For every hundredth vector and its five nearest of the same label, the ten hardest negatives."""
+    return hard_negatives.mine(vectors)
