@@ -30,8 +30,8 @@ from tokenizers import pre_tokenizers
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Words whose ids, and pairs whose answer, a worker keeps at hand; a full table starts anew.
-WORDS_KEPT = 400_000
-PAIRS_KEPT = 1_000_000
+WORDS_KEPT = 250_000
+PAIRS_KEPT = 500_000
 #: Ids that are decoded at a time.
 IDS_TOGETHER = 1 << 20
 #: Bytes in which the automaton looks for tokens at a time; more than the longest token has.
@@ -101,23 +101,48 @@ class _Compatible(dict):
         return fit
 
 
+def spelled_tokens(vocabulary: dict[str, int]) -> dict[int, bytes]:
+    """The bytes of every token."""
+    letters = byte_letters()
+    return {number: bytes(map(letters.__getitem__, token)) for token, number in vocabulary.items()}
+
+
+class TokenBytes:
+    """Decoder for the definition of a byte-level tokenizer, as JSON text: all tokens' bytes and where each begins."""
+
+    def __init__(self, definition: str) -> None:
+        described = json.loads(definition)
+        spelled = spelled_tokens(described["model"]["vocab"])
+        spelled |= {token["id"]: token["content"].encode() for token in described["added_tokens"]}
+        tokens = [spelled.get(number, b"") for number in range(max(spelled) + 2)]  # the last one stands for unknown ids
+        self.offsets = np.cumsum([0, *map(len, tokens)])
+        self.joined = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids; unknown ids are skipped, and bytes that are no text become U+FFFD."""
+        spelled = []
+        for begin in range(0, len(ids), IDS_TOGETHER):
+            some = ids[begin : begin + IDS_TOGETHER].astype(np.int64)
+            some = np.where((some < 0) | (some > len(self.offsets) - 2), len(self.offsets) - 2, some)
+            sizes = self.offsets[some + 1] - self.offsets[some]
+            shift = self.offsets[some] - (np.cumsum(sizes) - sizes)
+            spelled.append(self.joined[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes())
+        return b"".join(spelled).decode("utf-8", "replace")
+
+
 class BytePairs:
-    """Encoder and decoder for the definition of a byte-level tokenizer, as JSON text."""
+    """Encoder for the definition of a byte-level tokenizer, as JSON text."""
 
     def __init__(self, definition: str) -> None:
         described = json.loads(definition)
-        letters, vocabulary = byte_letters(), described["model"]["vocab"]
-        self.spelled = {number: bytes(map(letters.__getitem__, token)) for token, number in vocabulary.items()}
+        vocabulary = described["model"]["vocab"]
+        self.spelled = spelled_tokens(vocabulary)
         self.special = {token["content"]: token["id"] for token in described["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self._read_merges(described["model"]["merges"], vocabulary)
         self.splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         self.known = _Known(self._encode_word)
         self.compatible = _Compatible(self._crossed)
-        everything = self.spelled | {number: content.encode() for content, number in self.special.items()}
-        size = max(everything) + 2  # the last one stands for unknown ids and is empty
-        self.offsets = np.cumsum([0, *(len(everything.get(number, b"")) for number in range(size))])
-        self.joined = np.frombuffer(b"".join(everything.get(number, b"") for number in range(size)), np.uint8)
 
     def _read_merges(self, merges: list, vocabulary: dict[str, int]) -> None:
         """Note each merge's rank and result, the tokens that encode to themselves, and their prefixes."""
@@ -245,17 +270,6 @@ class BytePairs:
         pieces[1::2] = (pack([self.special[name]]) for name in pieces[1::2])
         return b"".join(pieces)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids; unknown ids are skipped, and bytes that are no text become U+FFFD."""
-        spelled = []
-        for begin in range(0, len(ids), IDS_TOGETHER):
-            some = ids[begin : begin + IDS_TOGETHER].astype(np.int64)
-            some = np.where((some < 0) | (some > len(self.offsets) - 2), len(self.offsets) - 2, some)
-            sizes = self.offsets[some + 1] - self.offsets[some]
-            shift = self.offsets[some] - (np.cumsum(sizes) - sizes)
-            spelled.append(self.joined[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes())
-        return b"".join(spelled).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def byte_pairs(definition: str) -> BytePairs:
@@ -263,6 +277,12 @@ def byte_pairs(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
+@lru_cache(maxsize=1)
+def token_bytes(definition: str) -> TokenBytes:
+    """The decoder of this worker; it outlives a task."""
+    return TokenBytes(definition)
+
+
 def with_ids(docs: DataFrame, definition: str) -> DataFrame:
     """Add ``ids``: the token ids of every ``text``.
 
@@ -295,10 +315,10 @@ def with_text(encoded: DataFrame, definition: str, name: str = "text") -> DataFr
     schema = T.StructType([*others, T.StructField(name, T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(definition)
+        tokens = token_bytes(definition)
         for batch in batches:
             texts = [
-                pairs.decode(ids.values.fill_null(-1).to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int64))
+                tokens.decode(ids.values.fill_null(-1).to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int64))
                 for ids in batch.column("ids")
             ]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), pa.array(texts, pa.string())], schema.names)

@@ -114,11 +114,11 @@ def test_encoding_matches_the_tokenizers_library_and_decodes_back(spark, tokeniz
 
 
 def test_very_long_words_take_linear_time(definition, tokenizer):
-    pairs = bpe.BytePairs(definition)
+    pairs, tokens = bpe.BytePairs(definition), bpe.TokenBytes(definition)
     for word in (" " * 1_000_000, "ab" * 100_000, "xyzzy" * 40_000):
         ids = np.frombuffer(pairs.encode(word), "<u4")
         assert ids.tolist() == tokenizer.encode(word, add_special_tokens=False).ids
-        assert pairs.decode(ids) == word
+        assert tokens.decode(ids) == word
 
 
 def test_decoding_unknown_ids_and_broken_text(spark, definition, tokenizer):
