@@ -80,7 +80,7 @@ def test_batch_with_more_rows_than_recorded_is_loaded_again(spark):
     first, more = (1, 1, "2017-02-01", "1/5/17", "$1"), (2, 1, "2017-02-01", "1/6/17", "$2")
     loads.LineUpsert(spark, root).run(_copies(spark, first), manifest)
     again = loads.LineUpsert(spark, root)
-    assert not again.log.pending({1: 1})
+    assert not again.log.pending(loads.batch_contents(_copies(spark, first), manifest))
     again.run(_copies(spark, first, more), manifest)
     assert _sales(again.fact()) == {"2017-01": Decimal(3)}
 
