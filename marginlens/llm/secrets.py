@@ -3,13 +3,16 @@
 Strong patterns stand alone: assignments to a secret's name, access ids and long
 hexadecimal runs.  Weak ones (a login, a mixed-case key without a name, an
 endpoint) are common in clean text and count only where a complementary part
-lies in the same scope.  Parts are put in bins as wide as the scope.  An
-interval join then compares each weak part with the first and last complementary
-part of its own and the two neighbouring bins, which is exact and linear.
+lies in the same scope, beside them and not within them.  The starts and ends of
+parts are put in bins as wide as the scope.  An interval join then looks for a
+complementary part that ends shortly before a weak part or starts shortly after it,
+by the first and last one of two bins on either side, which is exact and linear.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from marginlens.llm.text import checkpointed
 
 #: Characters between two parts of one credential, at most.
 SCOPE_CHARS = 200
+#: Matches of a text whose places are summed up together.
+BLOCK = 256
 
 #: Kinds in report order: name, pattern, group whose length counts, least length of it.
 STRONG = [
@@ -41,13 +46,25 @@ PART = {"assign": "secret", "access": "identifier", "hex": "secret", "login": "i
 COMPLEMENT = {"login": "secret", "key": "identifier", "endpoint": "secret"}
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Spans of a pattern's leftmost matches, from the lengths of matches and gaps."""
+    """Spans of a pattern's leftmost matches, from the lengths of matches and gaps.
+
+    Each step of a running total copies what it has so far.  So the totals are taken
+    in blocks, which keeps texts with very many matches fast.
+    """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     sized = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), sized.alias("value"))
     empty = F.array().cast("array<struct<start:int,end:int,kind:int,value:string>>")
 
+    def length(piece: Column) -> Column:
+        return F.length(piece.gap) + F.coalesce(F.length(piece.whole), F.lit(0))
+
     def step(state: Column, piece: Column) -> Column:
         start = state.end + F.length(piece.gap)
         end = start + F.length(piece.whole)
@@ -55,7 +72,18 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> C
         keep = F.length(piece.value) >= least
         return F.struct(end.alias("end"), F.when(keep, F.concat(state.found, F.array(span))).otherwise(state.found).alias("found"))
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("end"), empty.alias("found")), step).found
+    def in_block(block: Column, begin: Column) -> Column:
+        return F.aggregate(block, F.struct(begin.alias("end"), empty.alias("found")), step).found
+
+    def in_blocks(blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, piece: total + length(piece)))
+        begins = F.aggregate(sizes, F.array(F.lit(0)), lambda totals, size: F.concat(totals, F.array(F.element_at(totals, -1) + size)))
+        return F.flatten(F.zip_with(blocks, F.slice(begins, 1, F.size(blocks)), in_block))
+
+    def cut(every: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(every), F.lit(BLOCK)), lambda first: F.slice(every, first, BLOCK))
+
+    found = _bound(pieces, lambda every: _bound(cut(every), in_blocks))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
@@ -83,18 +111,30 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
         .where(~is_key | mixed)
         .withColumn("part", F.get(F.array(*[F.lit(PART[k]) for k in KINDS]), F.col("kind")))
     )
-    bins = (
-        parts.withColumn("bin", F.explode(F.sequence(F.floor(F.col("start") / scope_chars), F.floor((F.col("end") - 1) / scope_chars))))
-        .groupBy("doc_id", "bin", "part")
-        .agg(F.min("start").alias("first"), F.max("end").alias("last"))
+    def edge(side: str, at: Column, last: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), F.floor(last / scope_chars).alias("bin"), at.alias("at"))
+
+    start, end = F.col("start"), F.col("end")
+    edges = (
+        parts.select("doc_id", "part", F.inline(F.array(edge("end", end, end - 1), edge("start", start, start))))
+        .groupBy("doc_id", "bin", "part", "side")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
     )
+
+    def wanted(side: str, shift: int, low: Column, high: Column) -> Column:
+        """A complementary part that ends before this one or starts after it, from ``low`` to ``high``."""
+        place = F.floor((start - 1 if side == "end" else end) / scope_chars) + shift
+        return F.struct(F.lit(side).alias("side"), place.alias("bin"), low.alias("low"), high.alias("high"))
+
+    before, after = (start - scope_chars + 1, start), (end, end + scope_chars - 1)
+    looked_at = F.array(wanted("end", 0, *before), wanted("end", -1, *before), wanted("start", 0, *after), wanted("start", 1, *after))
     needs = F.get(F.array(*[F.lit(COMPLEMENT.get(k)) for k in KINDS]), F.col("kind"))
-    reach = F.sequence(F.floor(F.col("start") / scope_chars) - 1, F.floor((F.col("end") - 1) / scope_chars) + 1)
-    near = (F.col("first") < F.col("end") + scope_chars) & (F.col("last") > F.col("start") - scope_chars)
+    # The edges of a bin fill less than the scope, so its first or last one lies in reach if any does.
+    near = F.col("first").between(F.col("low"), F.col("high")) | F.col("last").between(F.col("low"), F.col("high"))
     linked = (
         parts.where(F.col("kind") >= len(STRONG))
-        .select("doc_id", "start", "end", "kind", needs.alias("part"), F.explode(reach).alias("bin"))
-        .join(bins, ["doc_id", "bin", "part"])
+        .select("doc_id", "start", "end", "kind", needs.alias("part"), F.inline(looked_at))
+        .join(edges, ["doc_id", "bin", "part", "side"])
         .where(near)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "kind", "end")).alias("linked"))

@@ -8,6 +8,7 @@ text order, so one merge of the two joins them.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,15 +18,40 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginlens.llm.bpe import SPACE
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the split pattern could exhaust the stack.
+LONG_SPACE = re.compile(f"[{SPACE}]{{10000,}}")
+
+
+class Encoder:
+    """Encodes texts by the ranks of tokens, also texts with very long white space."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.split = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        """Token ids of a text.
+
+        The split pattern keeps white space together, except for the last character
+        if a word follows.  So long white space is cut out there and encoded whole.
+        """
+        ids, begin = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids += self.split.encode_ordinary(text[begin : space.start()]) + self.whole.encode_ordinary(text[space.start() : end])
+            begin = end
+        return ids + self.split.encode_ordinary(text[begin:])
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoding(ranks_file: bytes) -> tuple[Encoder, np.ndarray]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
     lengths = np.zeros(max(ranks.values()) + 1, np.int64)
     lengths[list(ranks.values())] = list(map(len, ranks))
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths
+    return Encoder(ranks), lengths
 
 
 def attributed(lengths: np.ndarray, ends: np.ndarray, rule: str) -> np.ndarray:
