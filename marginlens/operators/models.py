@@ -74,49 +74,75 @@ def monthly_series(fact: DataFrame, keys: list[str], measures: list[str]) -> Dat
     return sums.withColumn("_idx", month_index())
 
 
+def with_forecast(series: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to every month of every series its forecast from earlier months only.
+
+    ``series`` has one row per ``keys`` and month index ``_idx``, with ``_v``, the
+    month's sales.  The forecast is the sales of the same month a year before, times
+    the ratio of the last twelve months' sales to the twelve before them.  A series
+    without that history gets the mean of its own last three months with sales,
+    however old, and NULL if it has none.  Added are ``forecast`` and ``method``.
+    """
+
+    def total(lo: int, hi: int) -> Column:
+        return F.sum("_v").over(Window.partitionBy(*keys).orderBy("_idx").rangeBetween(lo, hi))
+
+    # Months of a series are few, whatever the size of the ledger.
+    earlier = Window.partitionBy(*keys).orderBy("_idx").rangeBetween(Window.unboundedPreceding, -1)
+    sold = F.collect_list(F.when(F.col("_v").isNotNull(), F.struct("_idx", "_v"))).over(earlier)
+    recent = F.slice(F.reverse(F.array_sort(sold)), 1, 3)
+    mean = F.aggregate(recent, F.lit(0.0), lambda sum_, month: sum_ + month["_v"]) / F.nullif(F.size(recent), F.lit(0))
+    same_month, last12, prev12 = total(-12, -12), total(-12, -1), total(-24, -13)
+    usable = same_month.isNotNull() & (prev12 > 0) & last12.isNotNull()
+    found = series.withColumns({"_same": same_month, "_last12": last12, "_prev12": prev12, "_usable": usable, "_mean": mean})
+    seasonal = F.col("_same") * F.col("_last12") / F.col("_prev12")
+    return found.withColumns(
+        {
+            "forecast": F.when(F.col("_usable"), seasonal).otherwise(F.col("_mean")),
+            "method": F.when(F.col("_usable"), F.lit("seasonal_trend")).otherwise(F.lit("recent_mean")),
+        }
+    ).drop("_same", "_last12", "_prev12", "_usable", "_mean")
+
+
+def month_of(index: Column) -> Column:
+    """First day of the month with a month index."""
+    return F.make_date(F.floor((index - 1) / 12).cast("int"), ((index - 1) % 12 + 1).cast("int"), F.lit(1))
+
+
 def forecast_next_month(fact: DataFrame, keys: list[str] = ["product_line", "market"]) -> DataFrame:
     """Next month's sales per series: seasonal naive scaled by the yearly trend.
 
-    The forecast for month m + 1 is the sales of month m - 11 (the same
-    month a year before) times the ratio of the last twelve months' sales to
-    the twelve before them.  A series without that history falls back to the
-    mean of its own last three months with sales, however old.  Every series is forecast for the
-    month after the latest month in the whole ledger.
+    Every series is forecast for the month after the latest month in the whole
+    ledger, as :func:`with_forecast` describes.
     """
-    s = monthly_series(fact, keys, ["sales"]).withColumn("_v", F.col("sales").cast("double"))
-    last_idx = s.agg(F.max("_idx").alias("_last"))
-    sold = F.col("_v").isNotNull()
-    latest = Window.partitionBy(*keys, sold).orderBy(F.desc("_idx"))
-    s = s.withColumn("_age", F.row_number().over(latest)).crossJoin(F.broadcast(last_idx))
-
-    def at(lo: int, hi: int) -> Column:
-        in_range = F.col("_idx").between(F.col("_last") + lo, F.col("_last") + hi)
-        return F.sum(F.when(in_range, F.col("_v")))
-
-    per = s.groupBy(*keys).agg(
-        F.first("_last").alias("_last"),
-        at(-11, -11).alias("_same_month"),
-        at(-11, 0).alias("_last12"),
-        at(-23, -12).alias("_prev12"),
-        F.avg(F.when(F.col("_age") <= 3, F.col("_v"))).alias("_recent_mean"),
-        F.count(F.lit(1)).alias("history_months"),
-    )
-    seasonal = F.col("_same_month") * F.col("_last12") / F.col("_prev12")
-    usable = F.col("_same_month").isNotNull() & (F.col("_prev12") > 0) & F.col("_last12").isNotNull()
-    forecast = F.when(usable, seasonal).otherwise(F.col("_recent_mean"))
-    next_idx = F.col("_last") + 1
-    next_month = F.make_date(
-        F.floor((next_idx - 1) / 12).cast("int"), ((next_idx - 1) % 12 + 1).cast("int"), F.lit(1)
-    )
-    return per.select(
+    series = monthly_series(fact, keys, ["sales"]).select(*keys, "_idx", F.col("sales").cast("double").alias("_v"))
+    last = series.agg((F.max("_idx") + 1).alias("_idx"))
+    asked = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("history_months")).crossJoin(F.broadcast(last))
+    both = series.withColumn("history_months", F.lit(None).cast("long")).unionByName(asked, allowMissingColumns=True)
+    return with_forecast(both, keys).where(F.col("history_months").isNotNull()).select(
         *keys,
-        next_month.alias("forecast_month"),
-        F.round(forecast, 2).cast("decimal(38,2)").alias("forecast_sales"),
-        F.when(usable, F.lit("seasonal_trend")).otherwise(F.lit("recent_mean")).alias("method"),
+        month_of(F.col("_idx")).alias("forecast_month"),
+        F.round("forecast", 2).cast("decimal(38,2)").alias("forecast_sales"),
+        "method",
         "history_months",
     )
 
 
+def backtest_forecast(fact: DataFrame, months: int = 12, keys: list[str] = ["product_line", "market"]) -> DataFrame:
+    """The forecasts for the latest months beside what was sold and last year's sales.
+
+    One row per series and month present, for the latest month in the ledger and the
+    ``months - 1`` before it.  Each forecast uses earlier months only, so all of them
+    come from one pass over the monthly series.
+    """
+    series = monthly_series(fact, keys, ["sales"]).withColumn("_v", F.col("sales").cast("double"))
+    year_before = Window.partitionBy(*keys).orderBy("_idx").rangeBetween(-12, -12)
+    tested = with_forecast(series, keys).withColumn("last_year_sales", F.max("sales").over(year_before))
+    last = series.agg(F.max("_idx").alias("_last"))
+    return tested.crossJoin(F.broadcast(last)).where(F.col("_idx") > F.col("_last") - months).select(
+        "order_month", *keys, F.col("sales").alias("actual_sales"), "last_year_sales", F.col("forecast").alias("forecast_sales")
+    )
+
 
 def _months(keys: list[str], lo: int, hi: int) -> Window:
     return Window.partitionBy(*keys).orderBy("_idx").rangeBetween(lo, hi)
@@ -183,13 +209,14 @@ def budget_miss_risk(fact: DataFrame, keys: list[str] = ["product_line", "market
     """Risk that each series misses next month's sales budget.
 
     A logistic regression is trained on every month whose next month is
-    known, then each series is scored at its latest month.
+    known, then each series is scored at its latest month.  If no next month is
+    known, as in a ledger of one month, each series' own recent miss rate counts.
     """
-    features = miss_features(fact, keys).cache()
-    model = fit_miss_model(features)
+    features = miss_features(fact, keys)
+    known = features.where(F.col("label").isNotNull()).limit(1).count()
     latest = Window.partitionBy(*keys)
     last = features.withColumn("_last", F.max("_idx").over(latest)).where(F.col("_idx") == F.col("_last"))
-    scored = miss_probability(model, last)
+    scored = miss_probability(fit_miss_model(features), last) if known else last.withColumn("miss_probability", F.col("recent_miss_rate"))
     band = (
         F.when(F.col("miss_probability") >= 0.6, "high")
         .when(F.col("miss_probability") >= 0.4, "medium")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginlens.functions import canonical_text
 from marginlens.operators import cleaning, models, sketches
+from marginlens.operators.facts import rollup_sums
 from marginlens.plans.reporting import typed_fact
 from marginlens.sources.tables import ledger_raw, ledger_typed
 
@@ -25,9 +27,23 @@ def rake_budget_to_actuals(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.rake_budget(ledger_typed(spark, base_dir))
 
 
+def merged_spellings(fact: DataFrame) -> DataFrame:
+    """Monthly sales per product line and market, with case, Unicode form and outer spaces merged.
+
+    The fact is summed by exact spelling first, so few rows need the canonical form.
+    """
+    exact = rollup_sums(fact, ["order_month", "product_line", "market"], ["sales"])
+    return exact.withColumns({c: canonical_text(c, collapse_spaces=False) for c in ("product_line", "market")})
+
+
 def forecast_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next month's sales per product line and market."""
-    return models.forecast_next_month(typed_fact(spark, base_dir))
+    return models.forecast_next_month(merged_spellings(typed_fact(spark, base_dir)))
+
+
+def backtest_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales forecast tested on the last twelve months."""
+    return models.backtest_forecast(merged_spellings(typed_fact(spark, base_dir)))
 
 
 def predict_budget_miss(spark: SparkSession, base_dir: str) -> DataFrame:
