@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginlens.functions import canonical_text, money_sum, ratio
 from marginlens.operators import audits, cleaning, facts, reports
 from marginlens.schema import FACT_MEASURES
+from marginlens.session import checkpoint_root
 from marginlens.sources.tables import area_codes, ledger_raw, ledger_typed, load_manifest, product_catalog
 
 # Stages of the rollup, each expected to have fewer rows than the one it reads.
@@ -51,6 +52,16 @@ REPORT_MEASURES = {
 }
 
 
+def settled_fact(ledger: DataFrame) -> DataFrame:
+    """The monthly fact computed once, for audits that read it many times.
+
+    It is small beside the ledger.  A lost executor reads it back from the checkpoint
+    folder instead of the ledger.
+    """
+    checkpoint_root(ledger.sparkSession)
+    return facts.monthly_fact(ledger).checkpoint()
+
+
 def stage_row_counts(ledger: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per rollup stage: upstream and downstream counts and the verdict."""
     rows = []
@@ -64,7 +75,7 @@ def stage_row_counts(ledger: DataFrame, fact: DataFrame) -> DataFrame:
 def compare_stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether every rollup stage has fewer rows than the stage it reads."""
     ledger = ledger_typed(spark, base_dir)
-    return stage_row_counts(ledger, facts.monthly_fact(ledger))
+    return stage_row_counts(ledger, settled_fact(ledger))
 
 
 def product_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +130,7 @@ def report_totals(fact: DataFrame) -> DataFrame:
 
 def reconcile_report_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether every report keeps the fact's totals for each measure it shows."""
-    return report_totals(facts.monthly_fact(ledger_typed(spark, base_dir)))
+    return report_totals(settled_fact(ledger_typed(spark, base_dir)))
 
 
 def check_area_conformance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,7 +271,7 @@ def report_invariants(fact: DataFrame) -> DataFrame:
 
 def cross_report_invariants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether the reports agree with each other where they show the same money."""
-    return report_invariants(facts.monthly_fact(ledger_typed(spark, base_dir)))
+    return report_invariants(settled_fact(ledger_typed(spark, base_dir)))
 
 
 def spelling_variants(raw: DataFrame, column: str, reference: DataFrame, ref_column: str) -> DataFrame:

@@ -3,8 +3,8 @@
 ``publish_views``   stores the monthly fact once and publishes the six reports
                     as named views over it, retiring an old view.
 ``export_reports``  writes the five exported reports as CSV text files.
-``refresh_run``     runs the whole chain: load CSV files, clean, store the
-                    fact, publish, audit every stage and export.
+``refresh_run``     runs the whole chain: reconcile batches, load CSV files, clean,
+                    store the fact, publish, audit every stage and export.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from marginlens.operators import audits, cleaning, facts, reports
 from marginlens.plans import audit_jobs, store
 from marginlens.plans.csv_jobs import load_csv_lines
 from marginlens.schema import FACT_MEASURES, RAW_SCHEMA
-from marginlens.sources.tables import ledger_csv, ledger_raw, ledger_typed
+from marginlens.sources.tables import ledger_csv, ledger_raw, ledger_typed, load_manifest
 
 # A view name that older runs published and this one retires.
 RETIRED_VIEWS = ["product_profitability"]
@@ -113,57 +113,50 @@ def csv_rows_as_raw(rows: DataFrame) -> DataFrame:
     )
 
 
-def refresh_run(raw: DataFrame, csv_lines: DataFrame, root: str | None = None) -> DataFrame:
+#: Checks whose failure keeps the reports from being exported: money was lost or invented.
+MONEY_CHECKS = ["clean_fact_totals", "report_totals", "cross_report_invariants"]
+
+
+def refresh_run(raw: DataFrame, csv_lines: DataFrame, manifest: DataFrame, root: str | None = None) -> DataFrame:
     """Run the whole chain and return one row per step or check.
 
-    Steps: parse and store the CSV files (quarantining bad lines), clean the
-    raw ledger together with the CSV rows and store it, roll up and store the
-    fact, publish the six views, audit every stage and export the reports.
-    Columns: ``step``, ``rows`` (rows produced, where that applies) and
-    ``passed`` (NULL for steps without a check).
+    Steps: reconcile the raw batches with the manifest, parse and store the CSV files
+    (quarantining bad lines), clean the raw ledger together with the CSV rows and store
+    it, roll up and store the fact, publish the six views, audit every stage, and
+    export the reports.  If money totals differ anywhere, nothing is exported, and
+    earlier exports stay as they are.
+    Columns: ``step``, ``rows`` (rows produced or checked) and ``passed`` (NULL for
+    steps without a check).
     """
     spark = raw.sparkSession
+    steps: list[tuple[str, int, bool | None]] = []
+
+    def checked(name: str, df: DataFrame) -> None:
+        found = df.agg(F.count(F.lit(1)).alias("rows"), F.bool_and("passed").alias("passed")).first()
+        steps.append((name, found["rows"], found["passed"]))
+
+    checked("batches_match_manifest", audits.batch_reconciliation(raw, manifest))
     csv_rows, quarantine = load_csv_lines(csv_lines, root)
+    steps += [("csv_rows_loaded", csv_rows.count(), None), ("csv_lines_quarantined", quarantine.count(), None)]
     combined_raw = raw.select(*[f.name for f in RAW_SCHEMA.fields]).unionByName(csv_rows_as_raw(csv_rows))
     clean = store.save_table(cleaning.clean_ledger(combined_raw), "refresh_clean_ledger", root)
     fact = store.save_table(facts.monthly_fact(clean), "refresh_monthly_fact", root)
-    views = publish_views(fact)
+    steps += [("clean_rows_stored", clean.count(), None), ("fact_rows_stored", fact.count(), None)]
+    steps.append(("views_published", publish_views(fact).count(), None))
+
+    checked("raw_clean_row_counts", audits.compare_row_counts(combined_raw, clean, "equal"))
+    checked("clean_fact_totals", audits.reconcile_totals(clean, fact, {m: m for m in FACT_MEASURES}))
+    checked("stage_row_counts", audit_jobs.stage_row_counts(clean, fact))
+    checked("report_totals", audit_jobs.report_totals(fact))
+    checked("cross_report_invariants", audit_jobs.report_invariants(fact))
+
+    sound = all(passed for name, _, passed in steps if name in MONEY_CHECKS)
     folder = os.path.join(root or store.tables_root(spark), "refresh_exports")
-    exported = export_reports(fact, folder)
-
-    raw_clean = audits.compare_row_counts(combined_raw, clean, "equal")
-    totals = audits.reconcile_totals(clean, fact, {m: m for m in FACT_MEASURES})
-    stages = audit_jobs.stage_row_counts(clean, fact)
-    report_totals = audit_jobs.report_totals(fact)
-    invariants = audit_jobs.report_invariants(fact)
-
-    def count_step(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("step"), "rows", F.lit(None).cast("boolean").alias("passed")
-        )
-
-    def check_step(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows"), F.bool_and("passed").alias("passed")).select(
-            F.lit(name).alias("step"), "rows", "passed"
-        )
-
-    steps = [
-        count_step("csv_rows_loaded", csv_rows),
-        count_step("csv_lines_quarantined", quarantine),
-        count_step("clean_rows_stored", clean),
-        count_step("fact_rows_stored", fact),
-        count_step("views_published", views),
-        count_step("export_lines_written", exported),
-        check_step("raw_clean_row_counts", raw_clean),
-        check_step("clean_fact_totals", totals),
-        check_step("stage_row_counts", stages),
-        check_step("report_totals", report_totals),
-        check_step("cross_report_invariants", invariants),
-    ]
-    summary = reduce(DataFrame.unionByName, steps)
-    return store.save_table(summary, "refresh_run_summary", root)
+    steps.append(("export_lines_written", export_reports(fact, folder).count() if sound else 0, sound))
+    summary = spark.createDataFrame(steps, "step string, rows long, passed boolean")
+    return store.save_table(summary.coalesce(1), "refresh_run_summary", root)
 
 
 def ledger_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full refresh over the raw ledger and the dropped CSV files."""
-    return refresh_run(ledger_raw(spark, base_dir), ledger_csv(spark, base_dir))
+    return refresh_run(ledger_raw(spark, base_dir), ledger_csv(spark, base_dir), load_manifest(spark, base_dir))
