@@ -31,8 +31,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Words whose ids, and pairs whose answer, a worker keeps at hand; a full table starts anew.
 WORDS_KEPT = 250_000
-PAIRS_KEPT = 500_000
-#: Ids that are decoded at a time.
+PAIRS_KEPT = 250_000
+#: Texts that are encoded or decoded at a time, and ids of one text.
+ROWS_TOGETHER = 1024
 IDS_TOGETHER = 1 << 20
 #: Bytes in which the automaton looks for tokens at a time; more than the longest token has.
 WINDOW = 1024
@@ -283,6 +284,12 @@ def token_bytes(definition: str) -> TokenBytes:
     return TokenBytes(definition)
 
 
+def _smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, batch.num_rows, ROWS_TOGETHER):
+            yield batch.slice(begin, ROWS_TOGETHER)
+
+
 def with_ids(docs: DataFrame, definition: str) -> DataFrame:
     """Add ``ids``: the token ids of every ``text``.
 
@@ -296,7 +303,7 @@ def with_ids(docs: DataFrame, definition: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = byte_pairs(definition)
-        for batch in batches:
+        for batch in _smaller(batches):
             encoded = [pairs.encode(text.as_py() or "") for text in batch.column("text")]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
@@ -316,7 +323,7 @@ def with_text(encoded: DataFrame, definition: str, name: str = "text") -> DataFr
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_bytes(definition)
-        for batch in batches:
+        for batch in _smaller(batches):
             texts = [
                 tokens.decode(ids.values.fill_null(-1).to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int64))
                 for ids in batch.column("ids")
