@@ -182,6 +182,17 @@ def current_lines(raw: DataFrame) -> DataFrame:
     return clean_rows(latest_copies(raw))
 
 
+def current_values(raw: DataFrame, names: list[str]) -> DataFrame:
+    """``line_key`` and the named body columns of each line's latest copy, typed.
+
+    Only these columns are read and shuffled.  Lines whose latest copy is blank are
+    left out, as in :func:`current_lines`.
+    """
+    needed = dict.fromkeys(["line_key", "loaded_at", "area_code", *names])
+    typed = typed_columns()
+    return drop_blank_rows(latest_copies(raw.select(*needed))).select("line_key", *[typed[c].alias(c) for c in names])
+
+
 def update_columns(df: DataFrame, assignments: dict[str, Column], where: Column | None = None) -> DataFrame:
     """Rewrite columns on the rows that match ``where``; other rows are unchanged.
 
@@ -211,6 +222,7 @@ __all__ = [
     "clean_ledger",
     "clean_rows",
     "current_lines",
+    "current_values",
     "drop_blank_rows",
     "latest_copies",
     "order_month",

@@ -38,10 +38,7 @@ def conformed_monthly_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     Lines without an entry stay in the fact with NULL columns.  They are listed, with
     the reason, in table ``lines_without_entry``.
     """
-    columns = ["line_key", "loaded_at", "area_code", "product", "order_date_mdy", *FACT_MEASURES]
-    latest = cleaning.latest_copies(ledger_raw(spark, base_dir).select(*columns))
-    typed = cleaning.typed_columns()
-    rows = cleaning.drop_blank_rows(latest).select("line_key", *[typed[c].alias(c) for c in columns[2:]])
+    rows = cleaning.current_values(ledger_raw(spark, base_dir), ["area_code", "product", "order_date_mdy", *FACT_MEASURES])
     checkpoint_root(spark)
     lines = cleaning.add_order_month(rows).drop("order_date_mdy").checkpoint()
     conformed = conforming.conform(lines, area_codes(spark, base_dir), product_catalog(spark, base_dir))

@@ -53,9 +53,9 @@ def predict_budget_miss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ledger_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of both feeds: every typed line and the latest copy of every raw line."""
-    columns = ["line_key", "product", "state", "sales", "cogs", "margin"]
-    typed = ledger_typed(spark, base_dir).select(F.lit("typed").alias("source"), *columns)
-    raw = cleaning.current_lines(ledger_raw(spark, base_dir)).select(F.lit("raw").alias("source"), *columns)
+    columns = ["product", "state", "sales", "cogs", "margin"]
+    typed = ledger_typed(spark, base_dir).select(F.lit("typed").alias("source"), "line_key", *columns)
+    raw = cleaning.current_values(ledger_raw(spark, base_dir), columns).select(F.lit("raw").alias("source"), "*")
     return typed.unionByName(raw)
 
 
