@@ -7,13 +7,16 @@ whole; the one-row results pair up with cross joins of one-row aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.functions import is_blank, money_sum, parse_money
 from marginlens.functions.parse import WHITE_SPACE
-from marginlens.operators.cleaning import typed_columns
-from marginlens.schema import COUNTS, DATES, MONEY
+from marginlens.operators.cleaning import LOAD_COLUMNS, add_order_month, typed_columns
+from marginlens.schema import COUNTS, DATES, LEDGER_COLUMNS, MONEY
 
 # Raw columns that are typed, and therefore validated, by the cleaning job.
 VALIDATED_COLUMNS = [*COUNTS, *DATES, *MONEY]
@@ -82,60 +85,43 @@ def reconcile_totals(
     return both.select(*cols, ok.alias("passed"))
 
 
-def _only_white_space(c: Column) -> Column:
-    return F.btrim(c, F.lit(WHITE_SPACE)) == F.lit("")
-
+def checked_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows typed as by the cleaning job, with ``order_month`` and ``problems``.
 
-def _problem_checks() -> list[tuple[str, str, Column]]:
-    """(problem name, raw column, failing condition) for every validation."""
+    ``problems`` is NULL for a valid row, or else an array of (problem, raw_value).
+    ``missing_area_code`` marks a NULL or blank area code.  ``invalid_<col>`` marks a
+    validated column whose text is present (not NULL, not only white space) but types
+    to NULL.  Narrow: each value is typed once, and nothing is shuffled.
+    """
     typed = typed_columns()
-    checks = [("missing_area_code", "area_code", is_blank("area_code"))]
+    rows = raw.select(
+        *LOAD_COLUMNS,
+        *[F.col(c).alias(f"_raw_{c}") for c in VALIDATED_COLUMNS],
+        *[typed[c].alias(c) for c in LEDGER_COLUMNS],
+    )
+    failing = {"missing_area_code": ("area_code", is_blank("_raw_area_code"))}
     for c in VALIDATED_COLUMNS:
-        present = F.col(c).isNotNull() & ~_only_white_space(F.col(c))
-        checks.append((f"invalid_{c}", c, present & typed[c].isNull()))
-    return checks
-
-
-def with_problems(raw: DataFrame) -> DataFrame:
-    """Raw rows with one boolean flag column ``_p<i>`` per validation, and ``_any``.
-
-    ``missing_area_code`` marks a NULL or blank area code.  ``invalid_<col>``
-    marks a validated column whose text is present (not NULL, not only white
-    space) but types to NULL.  Narrow: computed row by row, no shuffle, so
-    valid and failing rows split in one pass.
-    """
-    checks = _problem_checks()
-    flags = [cond.alias(f"_p{i}") for i, (_, _, cond) in enumerate(checks)]
-    flagged = raw.select("*", *flags)
-    any_flag = F.lit(False)
-    for i in range(len(checks)):
-        any_flag = any_flag | F.col(f"_p{i}")
-    return flagged.withColumn("_any", any_flag)
-
-
-def valid_rows(checked: DataFrame) -> DataFrame:
-    """Rows of :func:`with_problems` output that failed no validation, flags removed."""
-    flags = [c for c in checked.columns if c.startswith("_p") or c == "_any"]
-    return checked.where(~F.col("_any")).drop(*flags)
-
-
-def explode_problems(checked: DataFrame) -> DataFrame:
-    """One row per (raw row, problem); rows without problems are absent.
-
-    A ``stack`` generator unpivots the flags; unlike exploding an array of
-    structs it stays inside generated code.
-    """
-    checks = _problem_checks()
-    args = ", ".join(f"'{name}', `_p{i}`, `{col}`" for i, (name, col, _) in enumerate(checks))
-    stacked = checked.selectExpr(
-        "line_key", "batch_id", "loaded_at", f"stack({len(checks)}, {args}) AS (problem, _flag, raw_value)"
+        present = F.btrim(F.col(f"_raw_{c}"), F.lit(WHITE_SPACE)) != F.lit("")
+        failing[f"invalid_{c}"] = (c, F.col(c).isNull() & F.coalesce(present, F.lit(False)))
+    found = F.array_compact(
+        F.array(
+            *[
+                F.when(fails, F.struct(F.lit(name).alias("problem"), F.col(f"_raw_{c}").alias("raw_value")))
+                for name, (c, fails) in failing.items()
+            ]
+        )
+    )
+    # A row whose validated columns are all typed needs no closer look.
+    suspect = reduce(or_, [F.col(c).isNull() for c in VALIDATED_COLUMNS])
+    problems = F.when(suspect, found)
+    return add_order_month(rows.withColumn("problems", F.when(F.size(problems) > 0, problems))).select(
+        *LOAD_COLUMNS, *LEDGER_COLUMNS, "order_month", "problems"
     )
-    return stacked.where("_flag").drop("_flag")
 
 
-def value_problems(raw: DataFrame) -> DataFrame:
-    """One row per (raw row, problem) for values that fail validation."""
-    return explode_problems(with_problems(raw))
+def listed_problems(checked: DataFrame) -> DataFrame:
+    """One row per (row, problem) of :func:`checked_rows`; valid rows are absent."""
+    return checked.select("line_key", "batch_id", "loaded_at", F.inline("problems"))
 
 
 def conformance(

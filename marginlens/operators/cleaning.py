@@ -1,9 +1,10 @@
 """Raw-to-clean ledger jobs.
 
 Each step is a narrow projection or filter, so Catalyst fuses the whole
-cleaning chain into one scan-filter-project stage with no shuffle.  Only the
-surrogate key needs a shuffle, and it aggregates identical rows first so a hot
-group of copies never lands whole in one task.
+cleaning chain into one scan-filter-project stage with no shuffle.  Rows of
+stored files are numbered in the order of the scan.  Only surrogate keys that
+must not depend on the files' layout need a shuffle, and it aggregates identical
+rows first so a hot group of copies never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -150,14 +151,42 @@ def assign_row_ids(df: DataFrame, buckets: int = 1 << 16, chunk: int = 1 << 20)
     return chunks.select(*columns, F.explode(F.sequence(chunk_start, chunk_end)).alias("row_id"))
 
 
+def number_scanned_rows(df: DataFrame) -> DataFrame:
+    """Append ``row_id``: the dense ids 1..n in the order in which files are scanned.
+
+    Spark's own increasing ids hold the scan's partition and the row's place in it.
+    A first pass counts the rows of each partition and reads only the columns that
+    ``df`` filters on; the second adds the number of rows in earlier partitions.
+    No row is shuffled.  The broadcast counts have one row per file split, about
+    800,000 for 100 TB.
+
+    ``df`` must come from stored files through filters, projections and unions
+    alone, and both passes must split the files alike: write the result under
+    :func:`marginlens.session.steady_splits`.  For any other input, or for ids
+    that outlast a rewrite of the files, use :func:`assign_row_ids`.
+    """
+    place_bits = 33
+    scanned = df.withColumn("_at", F.monotonically_increasing_id())
+    part = F.shiftright("_at", place_bits)
+    place = F.col("_at").bitwiseAND(F.lit((1 << place_bits) - 1))
+    counts = scanned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        scanned.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .select(*df.columns, (F.col("_offset") + place + 1).alias("row_id"))
+    )
+
+
 def clean_ledger(raw: DataFrame) -> DataFrame:
     """The whole raw-to-clean job: blank rows dropped, typed, keyed, month added.
 
     Output columns: load metadata, the 22 typed body columns, ``row_id`` and
     ``order_month``.  The row count equals the raw count minus blank rows.
+    ``raw`` must come from stored files, as :func:`number_scanned_rows` says.
     """
-    rows = clean_rows(raw)
-    keyed = assign_row_ids(rows)
+    keyed = number_scanned_rows(clean_rows(raw))
     return keyed.select(*LOAD_COLUMNS, *LEDGER_COLUMNS, "row_id", "order_month")
 
 
@@ -225,6 +254,7 @@ __all__ = [
     "current_values",
     "drop_blank_rows",
     "latest_copies",
+    "number_scanned_rows",
     "order_month",
     "parsed_counts",
     "parsed_dates",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marginlens.operators import audits, cleaning, facts
 from marginlens.plans.store import save_table
 from marginlens.schema import FACT_MEASURES
+from marginlens.session import steady_splits
 from marginlens.sources.tables import describe_columns, ledger_raw, ledger_typed, preview
 
 
@@ -51,9 +52,10 @@ def assign_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.assign_row_ids(ledger_typed(spark, base_dir))
 
 
-def store_clean_ledger(raw: DataFrame, root: str | None = None) -> DataFrame:
-    """Clean the raw ledger and store it as table ``clean_ledger``, replacing it."""
-    return save_table(cleaning.clean_ledger(raw), "clean_ledger", root)
+def store_clean_ledger(raw: DataFrame, root: str | None = None, name: str = "clean_ledger") -> DataFrame:
+    """Clean the stored raw ledger and store the result as table ``name``, replacing it."""
+    with steady_splits(raw.sparkSession):
+        return save_table(cleaning.clean_ledger(raw), name, root)
 
 
 def clean_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,19 +96,16 @@ def retrim_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_bad_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store every failing raw value with its problem, and load the rows around them.
 
-    The problem rows go to table ``quarantine``.  Every non-blank raw row is
-    typed and stored in table ``clean_load``, partitioned by ``held_back``:
-    rows with any problem sit in ``held_back=true``, valid rows in
-    ``held_back=false``, so the load goes on while bad rows are held back and
-    the split needs no filter over the typed rows.  Returns the problem rows.
+    Each raw row is typed and checked once and stored in table ``clean_load``, with
+    its problems and partitioned by ``held_back``: rows with any problem, blank rows
+    among them, sit in ``held_back=true``, valid rows in ``held_back=false``.  So the
+    load goes on while bad rows are held back, and readers of valid rows never open
+    the others.  The problems of the held-back rows go to table ``quarantine``, one
+    row each.  Returns that table.
     """
-    checked = audits.with_problems(ledger_raw(spark, base_dir))
-    problems = save_table(audits.explode_problems(checked), "quarantine")
-    typed = cleaning.add_order_month(
-        cleaning.type_ledger(cleaning.drop_blank_rows(checked), [*cleaning.LOAD_COLUMNS, "_any"])
-    ).withColumnRenamed("_any", "held_back")
-    save_table(typed, "clean_load", partition_by=["held_back"])
-    return problems
+    checked = audits.checked_rows(ledger_raw(spark, base_dir))
+    load = save_table(checked.withColumn("held_back", F.col("problems").isNotNull()), "clean_load", partition_by=["held_back"])
+    return save_table(audits.listed_problems(load.where("held_back = 'true'")), "quarantine")
 
 
 def compare_raw_clean_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginlens.operators import audits, cleaning, facts, reports
+from marginlens.operators import audits, facts, reports
 from marginlens.plans import audit_jobs, store
+from marginlens.plans.cleaning_jobs import store_clean_ledger
 from marginlens.plans.csv_jobs import load_csv_lines
 from marginlens.schema import FACT_MEASURES, RAW_SCHEMA
 from marginlens.sources.tables import ledger_csv, ledger_raw, ledger_typed, load_manifest
@@ -139,7 +140,7 @@ def refresh_run(raw: DataFrame, csv_lines: DataFrame, manifest: DataFrame, root:
     csv_rows, quarantine = load_csv_lines(csv_lines, root)
     steps += [("csv_rows_loaded", csv_rows.count(), None), ("csv_lines_quarantined", quarantine.count(), None)]
     combined_raw = raw.select(*[f.name for f in RAW_SCHEMA.fields]).unionByName(csv_rows_as_raw(csv_rows))
-    clean = store.save_table(cleaning.clean_ledger(combined_raw), "refresh_clean_ledger", root)
+    clean = store_clean_ledger(combined_raw, root, "refresh_clean_ledger")
     fact = store.save_table(facts.monthly_fact(clean), "refresh_monthly_fact", root)
     steps += [("clean_rows_stored", clean.count(), None), ("fact_rows_stored", fact.count(), None)]
     steps.append(("views_published", publish_views(fact).count(), None))

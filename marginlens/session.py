@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,29 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+#: Least number of splits that Spark aims at for a scan under ``steady_splits``.
+STEADY_SPLITS = 1024
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Split scanned files alike in every job, however many executors there are.
+
+    By default Spark sizes splits by the cores that it has at the moment, so two
+    passes over a table may differ when executors come or go between them.
+    """
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(STEADY_SPLITS))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored work tables.
 
