@@ -1,9 +1,11 @@
 """Reject texts whose statistics are outliers for their language and source.
 
 The centre and spread of each group come from a minimum-covariance-determinant
-estimate: repeated steps keep the half of the group nearest to the centre and
-estimate anew from that half.  Each step is one aggregation, so a group of any
-size is estimated in parallel; only sums reach the group's row.
+estimate.  Starting from several halves of the group, repeated steps keep the half
+nearest to the last centre and estimate anew from it.  No step raises the
+determinant.  After two steps the start with the smallest one goes on alone, until
+the determinant stops falling.  Each step is two aggregations, so a group of any size
+is estimated in parallel; only sums reach the group's row.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ MIN_WORDS = 50
 REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
-STEPS = 3
+#: A determinant has stopped falling when a step lowers its logarithm by less than this.
+LEAST_FALL = 1e-3
+#: Estimates of up to so many groups, of some 300 bytes each, are sent to every executor.
+MAX_SENT_GROUPS = 100_000
 #: Squared distance beyond which a text is rejected: 1 in 10 million normal ones with 4 statistics.
 CUTOFF = 38.2
 #: Median of the squared distance of normal data with 4 statistics.
@@ -64,14 +69,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Inverse covariance of each group, from its sums."""
+    """Inverse covariance of each group and start, and its determinant's logarithm, from sums."""
     for groups in batches:
-        inverses = []
+        inverses, determinants = [], []
         for row in groups.itertuples():
             centre = np.array(row.centre)
             spread = np.array(row.products).reshape(STATISTICS, STATISTICS) - np.outer(centre, centre)
-            inverses.append(np.linalg.inv(spread + np.diag(np.square(LEAST_SPREAD))).ravel())
-        yield groups[["group", "centre"]].assign(inverse=inverses)
+            spread += np.diag(np.square(LEAST_SPREAD))
+            inverses.append(np.linalg.inv(spread).ravel())
+            determinants.append(np.linalg.slogdet(spread)[1])
+        yield groups[["group", "start", "centre"]].assign(inverse=inverses, determinant=determinants)
 
 
 def _distance() -> Column:
@@ -84,16 +91,65 @@ def _distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
-def _estimated(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group over ``rows``."""
+def _beside(rows: DataFrame, estimates: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows with the stored estimates of their groups; rows stay where they are if the groups are few."""
+    few = estimates.count() <= MAX_SENT_GROUPS
+    return rows.join(F.broadcast(estimates) if few else estimates, keys, how)
+
+
+def _estimated(placed: DataFrame) -> DataFrame:
+    """Centre, inverse covariance and its determinant of the nearest half, for each group and start."""
+    keys = ["group", "start"]
+    halves = checkpointed(placed.groupBy(*keys).agg(F.percentile_approx("distance", 0.5).alias("half")))
     x = [F.get("x", F.lit(i)) for i in range(STATISTICS)]
-    sums = rows.groupBy("group").agg(
-        F.array(*map(F.avg, x)).alias("centre"), F.array(*[F.avg(a * b) for a in x for b in x]).alias("products")
+    sums = (
+        _beside(placed, halves, keys)
+        .where("distance <= half")
+        .groupBy(*keys)
+        .agg(F.array(*map(F.avg, x)).alias("centre"), F.array(*[F.avg(a * b) for a in x for b in x]).alias("products"))
     )
-    return checkpointed(sums.mapInPandas(_inverted, "group string, centre array<double>, inverse array<double>"))
+    schema = "group string, start int, centre array<double>, inverse array<double>, determinant double"
+    return checkpointed(sums.mapInPandas(_inverted, schema))
+
+
+def _starts(sound: DataFrame) -> DataFrame:
+    """Each row once for each start, with the value whose smaller half is the first one kept.
+
+    The starts are the distance from the medians, the greatest deviation of any
+    statistic from its median, and a half drawn by a hash.
+    """
+    middle = [F.percentile_approx(F.get("x", F.lit(i)), 0.5) for i in range(STATISTICS)]
+    medians = checkpointed(sound.groupBy("group").agg(F.array(*middle).alias("centre")))
+    off = [F.abs(F.get("x", F.lit(i)) - F.get("centre", F.lit(i))) / s for i, s in enumerate(LEAST_SPREAD)]
+    drawn = F.xxhash64("x").cast("double")
+    values = F.array(sum((o * o for o in off[1:]), off[0] * off[0]), F.greatest(*off), drawn)
+    return _beside(sound, medians, ["group"]).select("group", "x", F.posexplode(values).alias("start", "distance"))
+
 
+def robust_estimates(sound: DataFrame) -> DataFrame:
+    """The half of each ``group`` with the smallest covariance determinant found.
 
-def outlying_texts(docs: DataFrame, cutoff: float = CUTOFF, steps: int = STEPS) -> DataFrame:
+    Reads ``group`` and ``x``, the statistics of a row.  Returns ``group``, ``start``,
+    ``centre``, ``inverse`` (of the covariance, to which ``LEAST_SPREAD`` is added) and
+    ``determinant`` (its logarithm).  That spread bounds determinants from below, so
+    the steps come to an end.
+    """
+
+    def step(estimates: DataFrame) -> DataFrame:
+        return _estimated(_beside(sound, estimates, ["group"]).select("group", "start", "x", _distance().alias("distance")))
+
+    tried = step(_estimated(_starts(sound)))
+    smallest = F.min_by(F.struct(*tried.columns), F.struct("determinant", "start")).alias("best")
+    best = checkpointed(tried.groupBy("group").agg(smallest).select("best.*"))
+    while True:
+        after = step(best)
+        lower = F.col("after.determinant") < F.col("before.determinant") - LEAST_FALL
+        if after.alias("after").join(best.alias("before"), "group").where(lower).isEmpty():
+            return best
+        best = after
+
+
+def outlying_texts(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """Judge each text by fixed rules, then against its language and source.
 
     Reads ``doc_id``, ``text``, ``lang`` and ``source``; a null language or source
@@ -121,19 +177,13 @@ def outlying_texts(docs: DataFrame, cutoff: float = CUTOFF, steps: int = STEPS)
         .drop("lang", "source")
     )
     sound = rows.where(~F.col("base_failed")).select("group", "x")
-    middle = [F.percentile_approx(F.get("x", F.lit(i)), 0.5) for i in range(STATISTICS)]
-    start = F.array(*[F.lit(1 / s**2 if i == j else 0.0) for i, s in enumerate(LEAST_SPREAD) for j in range(STATISTICS)])
-    estimate = sound.groupBy("group").agg(F.array(*middle).alias("centre")).withColumn("inverse", start)
-    half = F.percentile_approx("distance", 0.5).alias("half")
-    for _ in range(steps):
-        placed = sound.join(estimate, "group").select("group", "x", _distance().alias("distance"))
-        nearest = placed.join(placed.groupBy("group").agg(half), "group").where("distance <= half")
-        estimate = _estimated(nearest)
+    estimates = robust_estimates(sound).drop("start", "determinant")
     # The half that was kept understates the spread: scale distances to the median of normal data.
-    halves = sound.join(estimate, "group").select("group", _distance().alias("distance")).groupBy("group").agg(half)
+    half = F.percentile_approx("distance", 0.5).alias("half")
+    halves = _beside(sound, estimates, ["group"]).select("group", _distance().alias("distance")).groupBy("group").agg(half)
     scaled = _distance() * F.least(F.lit(1.0), MEDIAN_DISTANCE / F.greatest("half", F.lit(1e-9)))
     return (
-        rows.join(estimate.join(halves, "group"), "group", "left")
+        _beside(rows, checkpointed(estimates.join(halves, "group")), ["group"], "left")
         .withColumn("distance", F.when(~F.col("base_failed"), scaled))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
         .select("doc_id", *COUNTS, "base_failed", "distance", "kept")
