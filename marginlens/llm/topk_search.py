@@ -108,10 +108,10 @@ def top_products(vectors: DataFrame, every: int = 50, k: int = K, scale: int = S
         """Blocks of about ``size`` vectors each, numbered within their dimensions."""
         parts = df.groupBy(keys).agg(F.ceil(F.count("*") / size).alias("parts"))
         placed = df.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-        return placed.groupBy(*keys, "part").agg(F.collect_list(F.struct("id", "values")).alias("block"))
+        return placed.groupBy(*keys, "part").agg(F.collect_list(F.struct("id", "values")).alias("block"), F.max("norm").alias("reach"))
 
     blocks = checkpointed(blocked(rows, ["dimensions", "length"], BLOCK_VECTORS))
-    queries = checkpointed(blocked(rows.where(F.col("id") % every == 0), ["dimensions"], BLOCK_QUERIES).withColumnRenamed("block", "queries"))
+    queries = checkpointed(blocked(rows.where(F.col("id") % every == 0), ["dimensions"], BLOCK_QUERIES).drop("reach").withColumnRenamed("block", "queries"))
     longest = blocks.groupBy("dimensions").agg(F.max_by(F.struct("length", "part"), F.struct("length", F.size("block"))).alias("first"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,18 +126,26 @@ def top_products(vectors: DataFrame, every: int = 50, k: int = K, scale: int = S
 
     output = "query_id long, vec_id long, score long"
     none = F.lit(None)
-    first = blocks.join(longest, "dimensions").where("length = first.length AND part = first.part").drop("first", "length", "part")
+    first = blocks.join(longest, "dimensions").where("length = first.length AND part = first.part").drop("first", "length", "part", "reach")
     probed = first.join(queries, "dimensions").select(
         "dimensions", "queries", "block", none.cast("array<long>").alias("ids"), none.cast("array<double>").alias("floors")
     )
     seen = probed.mapInArrow(search, output).groupBy("query_id").agg(F.min("score").alias("floor"), F.count("*").alias("n")).where(F.col("n") >= k)
     owners = queries.select("dimensions", "part", F.explode("queries.id").alias("query_id"))
-    floors = owners.join(seen, "query_id").groupBy("dimensions", "part").agg(
-        F.collect_list(F.struct("query_id", F.col("floor").cast("double").alias("floor"))).alias("known")
+    # A vector must be at least as long as the score to reach divided by the query's length.
+    lengths = rows.where(F.col("id") % every == 0).select(F.col("id").alias("query_id"), "norm")
+    needed = F.when((F.col("floor") > 0) & (F.col("norm") > 0), F.col("floor") / F.col("norm") * (1 - 1e-9)).otherwise(0.0)
+    floors = owners.join(seen, "query_id").join(lengths, "query_id").groupBy("dimensions", "part").agg(
+        F.collect_list(F.struct("query_id", F.col("floor").cast("double").alias("floor"))).alias("known"), F.min(needed).alias("needed")
     )
-    asked = queries.join(floors, ["dimensions", "part"], "left").drop("part")
-    # Each block of vectors meets the stated queries, block by block.
-    met = blocks.drop("length", "part").join(asked, "dimensions").select(
+    asked = queries.join(floors, ["dimensions", "part"], "left").withColumn(
+        "needed", F.when(F.size("known") == F.size("queries"), F.col("needed")).otherwise(0.0)
+    )
+    # Each block of vectors meets the stated queries, block by block, unless it is too short for all
+    # of them.  The numbers of query blocks are one row for each length of vectors in use.
+    last = queries.groupBy("dimensions").agg(F.max("part").alias("last"))
+    sent = blocks.drop("length", "part").join(F.broadcast(last), "dimensions").withColumn("part", F.explode(F.expr("sequence(0L, last)")))
+    met = sent.join(asked, ["dimensions", "part"]).where("reach >= needed").select(
         "dimensions", "queries", "block", F.col("known.query_id").alias("ids"), F.col("known.floor").alias("floors")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
