@@ -79,7 +79,7 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of each document, learnt from three quarters of the labelled ones."""
     docs = documents(spark, base_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.join(labels.where(fold(F.col("doc_id"), 4) != 2), "doc_id"))
+    model = toxicity.fit_toxicity(docs, labels.where(fold(F.col("doc_id"), 4) != 2))
     return _scored(toxicity.with_ratios(docs, model), fold(F.col("doc_id"), 4) == 2)
 
 

@@ -251,7 +251,7 @@ def test_toxicity_holds_on_unseen_texts(spark):
         return " ".join(found)
 
     learnt = spark.createDataFrame([(i, text(i), int(i % 4 == 0)) for i in range(800)], "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(learnt)
+    model = toxicity.fit_toxicity(learnt, learnt)
     unseen = spark.createDataFrame([(i, text(i)) for i in range(1000, 1100)] + [(1, None), (2, "")], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in toxicity.with_ratios(unseen, model).collect()}
     assert np.mean([(scores[i] >= 0.3) == (i % 4 == 0) for i in range(1000, 1100)]) > 0.95
@@ -286,7 +286,7 @@ def test_empty_tables_give_no_rows(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     for result in (
         secrets.find_secrets(docs),
-        toxicity.with_ratios(docs, toxicity.fit_toxicity(labelled)),
+        toxicity.with_ratios(docs, toxicity.fit_toxicity(labelled, labelled)),
         packing.pack(docs, tokenizer_file("word_bpe_49k.json")),
         token_spans.section_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken")),
         topk_search.top_products(vectors),
