@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -29,14 +30,24 @@ class WordEncoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text
+        # Names of special tokens count only as written; once lower-cased, they are ordinary text.
+        self.tokenizer.encode_special_tokens = True
+        added = json.loads(definition)["added_tokens"]
+        self.special = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in added}
+        names = sorted(self.special, key=len, reverse=True)
+        self.names = re.compile(f"({'|'.join(map(re.escape, names))})" if names else "(?!)")
         # The letters a to z need neither normalising nor splitting.
         bare = json.loads(definition) | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None}
         self.letters = Tokenizer.from_str(json.dumps(bare))
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
+        """Ids of a text as little-endian unsigned 32-bit integers, as the plain tokenizer gives them."""
+        if not self.names.search(text):
+            return self._ordinary(text)
+        return b"".join(self.special.get(part) or self._ordinary(part) for part in self.names.split(text))
+
+    def _ordinary(self, text: str) -> bytes:
         parts = text.encode().lower().split()
         new = set(parts).difference(self.known)
         if new:

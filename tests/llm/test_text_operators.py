@@ -28,7 +28,7 @@ from marginlens.llm import (
     topk_search,
     toxicity,
 )
-from marginlens.llm.tokens import tokenizer_file
+from marginlens.llm.tokens import WordEncoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, length int, n_lines int"
 SHARED = "This notice is repeated at the foot of every page of the site."
@@ -122,7 +122,6 @@ def test_outliers_are_rejected_and_their_neighbours_kept(spark):
 def test_packing_gives_each_id_one_place(odd):
     path = tokenizer_file("word_bpe_49k.json")
     reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
     pieces = defaultdict(dict)
     sequences = defaultdict(list)
     for r in packing.pack(odd, path, 256).collect():
@@ -137,6 +136,16 @@ def test_packing_gives_each_id_one_place(odd):
         assert [offset for offset, _ in sorted(placed)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_names_of_special_tokens_are_encoded_as_by_the_plain_call():
+    path = tokenizer_file("word_bpe_49k.json")
+    plain_call = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    texts = ["<|endoftext|>", "Word<|endoftext|>s <|startoftext|><|endoftext|>", "<|ENDOFTEXT|> a", "<|endoftext |>", "e<|endoftext|>\u0301 x"]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain_call.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packed_sequences_follow_the_training_order(spark, monkeypatch):
     monkeypatch.setattr(packing, "WINDOW_PIECES", 100)
     docs = table(spark, {i: prose(i, 5 + i * 7 % 90) for i in range(500)} | {1000: prose(1000, 900)})
