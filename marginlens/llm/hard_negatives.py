@@ -156,14 +156,27 @@ def _packed(vectors: DataFrame, scale: int) -> DataFrame:
     return rows.mapInArrow(pack, schema).dropDuplicates(["id"])
 
 
+def smallest_hashes(rows: DataFrame, count: int, n: int) -> DataFrame:
+    """The ``n`` of ``count`` rows whose ids have the smallest hashes.
+
+    Each partition sends its own first rows to the driver.  Only hashes in a range that
+    holds about ``2 * n`` rows come into question, so these are few however many
+    partitions there are.
+    """
+    draw = F.xxhash64("id")
+    if count > 4 * n:
+        rows = rows.where(draw < -(1 << 63) + (1 << 64) * 2 * n // count)
+    return rows.orderBy(draw, "id").limit(n)
+
+
 class VectorIndex:
     """Labelled vectors in the leaves of a split tree, searched by windows of scores."""
 
     def __init__(self, vectors: DataFrame, scale: int) -> None:
         rows = checkpointed(_packed(vectors, scale))
-        about = rows.agg(F.max("square").alias("square"), F.max("size").alias("size")).first()
+        about = rows.agg(F.max("square").alias("square"), F.max("size").alias("size"), F.count("*").alias("rows")).first()
         self.dimensions = dimensions = about["size"] or 0
-        sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("values").collect()
+        sample = smallest_hashes(rows, about["rows"], SAMPLE).select("values").collect()
         matrix = _fitted(_matrix([bytes(r["values"]) for r in sample]), dimensions)
         self.tree = tree = SplitTree(matrix, float(np.sqrt(about["square"] or 0)), SAMPLE_LEAF)
 
@@ -228,10 +241,12 @@ class VectorIndex:
                     columns = zip(*found, strict=True) if found else ([], [], [], [])
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "positive", "id", "score"])
 
-        asked = anchors.mapInArrow(route, f"leaf long, part long, id long, label string, values binary, windows {WINDOWS}")
+        # An anchor is sent to many blocks, so few anchors already make much work.
+        asked = anchors.repartition(chunks, "id").mapInArrow(route, f"leaf long, part long, id long, label string, values binary, windows {WINDOWS}")
         chunk = F.pmod(F.xxhash64("id"), F.lit(chunks)).alias("chunk")
         grouped = asked.groupBy("leaf", "part", chunk).agg(F.collect_list(F.struct("id", "label", "values", "windows")).alias("anchors"))
-        met = self.blocks.join(grouped, ["leaf", "part"]).select("block", "anchors")
+        # Both sides hold vectors in arrays, whose size Spark underrates: neither may be sent whole through the driver.
+        met = self.blocks.join(grouped.hint("merge"), ["leaf", "part"]).select("block", "anchors")
         return met.mapInArrow(compare, "anchor long, positive long, id long, score long")
 
 

@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pytest
 from llm import plain
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marginlens.llm import bpe, hard_negatives, jobs, runs
@@ -160,3 +161,21 @@ def test_hard_negatives_match_all_products(spark, monkeypatch):
 
 def test_hard_negatives_of_an_empty_table(spark):
     assert hard_negatives.mine(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_vectors_do_not_pass_through_the_driver(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, i % 3, draw.normal(size=4).tolist()) for i in range(300)]
+    index = hard_negatives.VectorIndex(spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>"), 256)
+    anchors = index.rows.where("id % 100 = 0").withColumn("windows", F.array(hard_negatives._window(0, -hard_negatives.WIDEST, hard_negatives.WIDEST)))
+    found = index.search(anchors, 1, True, 2)
+    assert len(found.collect()) >= 6
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sample_is_that_of_the_smallest_hashes(spark):
+    rows = spark.range(0, 20_000, 1, 16)
+    whole = [r.id for r in rows.orderBy(F.xxhash64("id"), "id").limit(500).collect()]
+    sample = hard_negatives.smallest_hashes(rows, 20_000, 500)
+    assert [r.id for r in sample.collect()] == whole
+    assert "Filter" in sample._jdf.queryExecution().optimizedPlan().toString()
