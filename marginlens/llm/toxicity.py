@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from marginlens.llm.text import checkpointed, words
 
-#: Labelled documents used of each class, at most.
-MAX_PER_CLASS = 20_000
+#: Labels up to this number are sent to the texts; with more, labels and texts are shuffled.
+MAX_SENT_LABELS = 2_000_000
+#: Expressions that are counted together before they leave a task.
+EXPRESSIONS_AT_ONCE = 2_000_000
 DISCOUNT = 0.75
 #: Standard errors by which an expression's share of documents must differ between the classes.
 LEAST_EVIDENCE = 5.0
@@ -32,24 +34,38 @@ ANY = 1
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of a text's words, without the punctuation around them."""
+    """Hashes of a text's words, without the punctuation around them.
+
+    They have 32 bits, so that a bigram fits a long: of a million words, one in 4,000
+    shares its hash with another.
+    """
     bare = [word.strip(b".,;:!?\"'()[]*#$%&|<>-") for word in words(text)]
-    return np.fromiter(map(xxhash.xxh64_intdigest, bare), np.uint64, len(bare)).view(np.int64)
+    return np.fromiter(map(xxhash.xxh32_intdigest, bare), np.int64, len(bare))
 
 
 def _expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct words and bigrams."""
+    """Documents of each class with each word and bigram, ``before << 32 | after``, in parts."""
+    found, marks, held = [], [], 0
+
+    def counted() -> pa.RecordBatch:
+        keys, at = np.unique(np.concatenate(found), return_inverse=True)
+        each = np.repeat(np.array(marks, float), [len(f) for f in found], axis=0)
+        counts = [np.bincount(at, each[:, i], len(keys)) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, counts)], ["expression", "t", "o"])
+
     for batch in batches:
-        for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text"), strict=True):
+        for toxic, weight, text in zip(*[batch.column(c) for c in ("toxic", "weight", "text")], strict=True):
             after = word_hashes(text.as_py())
             if len(after):
-                pairs = np.unique(np.c_[np.r_[np.int64(0), after[:-1]], after], axis=0)
-                single = np.unique(after)
-                before = np.r_[pairs[:, 0], np.full(len(single), ANY)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before), pa.array(np.r_[pairs[:, 1], single]), pa.array(np.full(len(before), toxic))],
-                    ["before", "after", "toxic"],
-                )
+                before = np.r_[np.int64(0), after[:-1]]
+                found.append(np.unique(np.r_[before << 32 | after, np.int64(ANY) << 32 | after]))
+                marks.append((weight.as_py(), 0.0) if toxic.as_py() else (0.0, weight.as_py()))
+                held += len(found[-1])
+            if held >= EXPRESSIONS_AT_ONCE:
+                yield counted()
+                found, marks, held = [], [], 0
+    if found:
+        yield counted()
 
 
 class ToxicityModel:
@@ -89,42 +105,58 @@ def stretched(ratio: np.ndarray) -> np.ndarray:
 
 
 def _telling(sizes: dict[str, int]) -> Column:
-    """Whether the documents ``t`` and ``o`` with an expression tell the classes apart."""
-    pooled = (F.col("t") + F.col("o")) / sum(sizes.values())
+    """Whether the documents ``t`` and ``o`` with an expression tell the classes apart.
+
+    Both classes weigh alike in the expected share.  Otherwise a few documents of a rare
+    class would seem to tell it from a common one.
+    """
+    pooled = (F.col("t") / sizes["t"] + F.col("o") / sizes["o"]) / 2
     error = F.sqrt(pooled * (1 - pooled) * (1 / sizes["t"] + 1 / sizes["o"]))
     return F.abs(F.col("t") / sizes["t"] - F.col("o") / sizes["o"]) > LEAST_EVIDENCE * error
 
 
 def _model(counts: DataFrame, sizes: dict[str, int]) -> ToxicityModel:
-    """Estimate both models from the numbers of documents, ``t`` toxic and ``o`` ordinary, with each expression."""
-    bigrams = counts.where(F.col("before") != ANY)
-    kinds = [F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_kinds") for c in "to"]
-    after = checkpointed(bigrams.groupBy("after").agg(*kinds))
-    sums = [F.sum(f"{c}_kinds").alias(f"{c}_kinds") for c in "to"]
-    known = [F.sum((F.col(f"{c}_kinds") > 0).cast("long")).alias(f"{c}_words") for c in "to"]
-    whole = after.agg(*sums, *known).first().asDict()
+    """Estimate both models from the numbers of documents, ``t`` toxic and ``o`` ordinary, with each expression.
+
+    Only what the telling expressions need is summed by word, so ``counts`` are read
+    several times but not shuffled again.
+
+    The more documents, the smaller a frequent word's part in the different bigrams.  So
+    the larger class counts as it would on average if it were drawn as small as the other.
+    """
+    part = {c: min(sizes.values()) / sizes[c] for c in "to"}
+    seen = {c: 1 - F.pow(F.lit(1 - part[c]), F.col(c)) for c in "to"}
+    single, bigrams = counts.where(F.col("before") == ANY), counts.where(F.col("before") != ANY)
+    told = checkpointed(counts.where(_telling(sizes)))
+    told_words, told_pairs = told.where(F.col("before") == ANY), told.where(F.col("before") != ANY)
+    kinds = [F.sum(seen[c]).alias(f"{c}_kinds") for c in "to"]
+    known = [F.sum(seen[c]).alias(f"{c}_words") for c in "to"]
+    whole = bigrams.agg(*kinds).first().asDict() | single.agg(*known).first().asDict()
+    needed = F.broadcast(told.select("after").distinct())
+    after = checkpointed(bigrams.join(needed, "after", "left_semi").groupBy("after").agg(*kinds))
     shared = (F.col("t_kinds") + F.col("o_kinds")) / (whole["t_kinds"] + whole["o_kinds"])
 
     def continuation(c: str) -> Column:
-        own = F.greatest(F.col(f"{c}_kinds") - DISCOUNT, F.lit(0))
+        own = F.col(f"{c}_kinds") - DISCOUNT * F.least(F.col(f"{c}_kinds"), F.lit(1))
         return ((own + DISCOUNT * whole[f"{c}_words"] * shared) / whole[f"{c}_kinds"]).alias(f"{c}_p")
 
     after = after.select("after", continuation("t"), continuation("o"))
-    single = counts.where(F.col("before") == ANY).where(_telling(sizes)).join(after, "after")
+    single = told_words.join(after, "after")
 
-    totals = [F.sum(c).alias(f"{c}_all") for c in "to"]
+    totals = [F.sum(F.col(c) * part[c]).alias(f"{c}_all") for c in "to"]
     # What discounting takes from a word's bigrams in a class goes to that class's continuations.
     left = [
-        F.coalesce(DISCOUNT * F.count_if(F.col(c) > 0) / F.nullif(F.sum(c), F.lit(0)), F.lit(1.0)).alias(f"{c}_left")
+        F.coalesce(DISCOUNT * F.sum(seen[c]) / F.nullif(F.sum(F.col(c) * part[c]), F.lit(0)), F.lit(1.0)).alias(f"{c}_left")
         for c in "to"
     ]
-    before = bigrams.groupBy("before").agg(*totals, *left)
+    needed = F.broadcast(told_pairs.select("before").distinct())
+    before = bigrams.join(needed, "before", "left_semi").groupBy("before").agg(*totals, *left)
     word_ratios = single.select("after", F.lit(True).alias("telling"))
-    pairs = bigrams.where(_telling(sizes)).join(before, "before").join(after, "after").join(word_ratios, "after", "left")
+    pairs = told_pairs.join(before, "before").join(after, "after").join(word_ratios, "after", "left")
     # The continuation counts of a word that tells nothing are the shared ones in both models.
     both = (F.col("t_p") + F.col("o_p")) / 2
     chance = {
-        c: F.greatest(F.col(c) - DISCOUNT, F.lit(0)) / F.greatest(f"{c}_all", F.lit(1))
+        c: F.coalesce((F.col(c) * part[c] - DISCOUNT * seen[c]) / F.nullif(f"{c}_all", F.lit(0)), F.lit(0))
         + F.col(f"{c}_left") * F.when(F.col("telling"), F.col(f"{c}_p")).otherwise(both)
         for c in "to"
     }
@@ -148,35 +180,41 @@ def logistic_scale(values: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return fit / [1.0, spread]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER_CLASS) -> ToxicityModel:
-    """Learn from the ``doc_id`` and ``text`` of ``docs`` that ``labels`` marks by ``doc_id``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from every ``doc_id`` and ``text`` of ``docs`` that ``labels`` marks by ``doc_id``.
 
     Labels have ``toxic`` 0 or 1; other values are left out, and repeated labels count
-    once.  Uses at most about ``max_per_class`` documents of each class, chosen by a hash
-    of the id; the models' size follows from that bound.  So does that of the chosen
-    labels, which are sent to the texts instead of shuffling these.  Copies of a text count
-    once.  Without documents of both classes every score is the share of toxic ones.
+    once.  Copies of a text count once in a class: each of them weighs its share.  The
+    model holds the expressions that tell the classes apart, and so do the driver and
+    each task.  Without documents of both classes every score is the share of toxic ones.
     """
     rows = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("long").alias("toxic")).distinct()
     totals = {int(t): n for t, n in rows.groupBy("toxic").count().collect()}
-    share = [min(1.0, max_per_class / max(1, totals.get(t, 0))) for t in (0, 1)]
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) / 1e6
-    drawn = rows.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    chosen = checkpointed(texts.groupBy("toxic", "text").agg(F.min("doc_id").alias("doc_id")))
-    for_scale = F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(SCALE_FOLDS)) == 0
-    learnt = chosen.where(~F.coalesce(for_scale, F.lit(False)))
-    sizes = {"to"[1 - int(t)]: n for t, n in learnt.groupBy("toxic").count().collect()}
+    sent = F.broadcast if sum(totals.values()) <= MAX_SENT_LABELS else lambda marks: marks
+    labelled = docs.select("doc_id", "text").join(sent(rows), "doc_id").withColumn("content", F.xxhash64("text"))
+    texts = checkpointed(labelled.groupBy("toxic", "content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")))
+    for_scale = F.pmod(F.xxhash64("first", F.lit(4)), F.lit(SCALE_FOLDS)) == 0
+    sizes = {"to"[1 - int(t)]: n for t, n in texts.where(~for_scale).groupBy("toxic").count().collect()}
+    weighed = labelled.join(sent(texts.where("copies > 1")), ["toxic", "content"], "left").select(
+        "toxic", "text", F.coalesce("first", "doc_id").alias("first"), (1 / F.coalesce("copies", F.lit(1))).alias("weight")
+    )
     model, held = ToxicityModel(*[(np.zeros(0, np.int64), np.zeros(0))] * 2), None
     if len(sizes) == 2:
-        split = {c: F.count(F.when(F.col("toxic") == t, 1)).alias(c) for c, t in (("t", 1), ("o", 0))}
-        counts = learnt.mapInArrow(_expressions, "before long, after long, toxic long")
-        model = _model(checkpointed(counts.groupBy("before", "after").agg(*split.values())), sizes)
-        held = with_ratios(chosen.where(for_scale), model).select("toxic", "ratio").toPandas()
+        # Tasks have counted their own expressions, so these are dealt out as they are.
+        parts = weighed.where(~for_scale).mapInArrow(_expressions, "expression long, t double, o double").repartition("expression")
+        counts = parts.groupBy("expression").agg(*[F.round(F.sum(c)).cast("long").alias(c) for c in "to"])
+        before, after = F.shiftrightunsigned("expression", 32), F.col("expression").bitwiseAND(F.lit(0xFFFFFFFF))
+        counts = counts.persist()
+        try:
+            model = _model(counts.select(before.alias("before"), after.alias("after"), "t", "o"), sizes)
+        finally:
+            counts.unpersist()
+        # Ratios are rounded, so that their number does not grow with the documents.
+        value = F.round(F.signum("ratio") * F.log1p(1000 * F.abs("ratio")), 3).alias("value")
+        ratios = with_ratios(weighed.where(for_scale), model).groupBy("toxic", value)
+        held = ratios.agg(F.sum("weight").alias("weight")).orderBy("toxic", "value").toPandas()
     if held is not None and held["toxic"].nunique() == 2:
-        labels = held["toxic"].to_numpy(float)
-        weights = np.where(labels == 1, 1 / share[1], 1 / share[0])
-        model.scale = logistic_scale(stretched(held["ratio"].to_numpy(float)), labels, weights / weights.mean())
+        model.scale = logistic_scale(*[held[c].to_numpy(float) for c in ("value", "toxic", "weight")])
     else:
         rate = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
         model.scale = np.array([np.log(rate / (1 - rate)), 1.0 if len(sizes) == 2 else 0.0])

@@ -12,6 +12,7 @@ import corpus_pipeline
 import numpy as np
 import pytest
 from llm import plain
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marginlens.llm import (
@@ -267,6 +268,26 @@ def test_toxicity_holds_on_unseen_texts(spark):
     assert scores[1] == scores[2] < 0.3
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # A made-up insult in one toxic text of 1,000: part of the texts would not tell it from chance.
+    toxic, rare = F.col("doc_id") % 2, F.col("doc_id") % 2000 == 1
+    text = F.concat_ws(" ", F.lit("about"), F.col("doc_id").cast("string"), F.when(rare, F.lit("blorgface")))
+    learnt = spark.range(120_000).withColumnRenamed("id", "doc_id").select("doc_id", text.alias("text"), toxic.alias("toxic"))
+    model = toxicity.fit_toxicity(learnt, learnt)
+    assert model.mean_ratio("blorgface") > 0 == model.mean_ratio("unheard")
+
+
+def test_copies_of_a_toxic_text_count_once(spark):
+    rows = [(i, f"{'blorgface' if i % 4 == 0 else 'hello'} {prose(i, 20)}", int(i % 4 == 0)) for i in range(800)]
+    schema = "doc_id long, text string, toxic int"
+    once = spark.createDataFrame(rows, schema)
+    # Some copies have an id of their own, others repeat the whole row.
+    again = spark.createDataFrame(rows + rows[:300] + [(i + 10_000, *rest) for i, *rest in rows[::3]], schema)
+    first, second = (toxicity.fit_toxicity(df, df) for df in (once, again))
+    for a, b in zip([*first.words, *first.pairs, first.scale], [*second.words, *second.pairs, second.scale], strict=True):
+        assert np.allclose(a, b)
+
+
 def test_quality_holds_on_unseen_texts(spark):
     def text(i: int) -> str:
         return prose(i, 60).upper().replace(" ", "!! ") if i % 4 == 0 else prose(i, 60)
