@@ -6,10 +6,12 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from marginlens.operators import trends
 from marginlens.plans import loads, store
 from marginlens.schema import FACT_KEYS, FACT_MEASURES, LEDGER_COLUMNS, RAW_SCHEMA
-from marginlens.session import work_folder
+from marginlens.session import STEADY_SPLITS, work_folder
 from marginlens.streaming.ledger_stream import StreamingFactWithCutoff
 
 
@@ -74,6 +76,31 @@ def test_load_leaves_the_files_of_other_months(spark):
     assert _sales(job.fact()) == {"2017-01": Decimal(1), "2017-02": Decimal(6)}
 
 
+def test_first_load_that_stopped_leaves_nothing_behind(spark, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    root = work_folder(spark, "first")
+    with monkeypatch.context() as changed:
+        changed.setattr(loads.LineUpsert, "_refresh_fact", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            loads.LineUpsert(spark, root).apply(_copies(spark, (1, 1, "2017-02-01", "1/5/17", "$1")), [1])
+    job = loads.LineUpsert(spark, root)
+    job.apply(_copies(spark, (2, 1, "2017-03-01", "2/5/17", "$2")), [1])
+    assert [r["line_key"] for r in job.current_lines().collect()] == [2]
+    assert _sales(loads.LineUpsert(spark, root).fact()) == {"2017-02": Decimal(2)}
+
+
+def test_load_reads_a_file_in_splits_that_fit_a_task(spark, monkeypatch, tmp_path):
+    _copies(spark, (1, 1, "2017-02-01", "1/5/17", "$1")).write.parquet(str(tmp_path / "raw"))
+    found, choose = [], loads.cleaning.latest_copies
+    monkeypatch.setattr(loads.cleaning, "latest_copies", lambda rows: found.append(spark.conf.get("spark.sql.files.minPartitionNum", None)) or choose(rows))
+    job = loads.LineUpsert(spark, work_folder(spark, "splits"))
+    for batch in (1, 2):
+        job.apply(spark.read.parquet(str(tmp_path / "raw")), [batch])
+    assert found == [str(STEADY_SPLITS)] * 2
+
+
 def test_batch_with_more_rows_than_recorded_is_loaded_again(spark):
     root = work_folder(spark, "grown")
     manifest = spark.createDataFrame([(1, dt.datetime(2017, 2, 1))], "batch_id long, received_at timestamp_ntz")
