@@ -118,8 +118,8 @@ def _telling(sizes: dict[str, int]) -> Column:
 def _model(counts: DataFrame, sizes: dict[str, int]) -> ToxicityModel:
     """Estimate both models from the numbers of documents, ``t`` toxic and ``o`` ordinary, with each expression.
 
-    Only what the telling expressions need is summed by word, so ``counts`` are read
-    several times but not shuffled again.
+    Bigrams are summed by word before any join, so joins see one row a word, however
+    many bigrams the telling words take part in.
 
     The more documents, the smaller a frequent word's part in the different bigrams.  So
     the larger class counts as it would on average if it were drawn as small as the other.
@@ -133,7 +133,7 @@ def _model(counts: DataFrame, sizes: dict[str, int]) -> ToxicityModel:
     known = [F.sum(seen[c]).alias(f"{c}_words") for c in "to"]
     whole = bigrams.agg(*kinds).first().asDict() | single.agg(*known).first().asDict()
     needed = F.broadcast(told.select("after").distinct())
-    after = checkpointed(bigrams.join(needed, "after", "left_semi").groupBy("after").agg(*kinds))
+    after = checkpointed(bigrams.groupBy("after").agg(*kinds).join(needed, "after", "left_semi"))
     shared = (F.col("t_kinds") + F.col("o_kinds")) / (whole["t_kinds"] + whole["o_kinds"])
 
     def continuation(c: str) -> Column:
@@ -149,8 +149,7 @@ def _model(counts: DataFrame, sizes: dict[str, int]) -> ToxicityModel:
         F.coalesce(DISCOUNT * F.sum(seen[c]) / F.nullif(F.sum(F.col(c) * part[c]), F.lit(0)), F.lit(1.0)).alias(f"{c}_left")
         for c in "to"
     ]
-    needed = F.broadcast(told_pairs.select("before").distinct())
-    before = bigrams.join(needed, "before", "left_semi").groupBy("before").agg(*totals, *left)
+    before = bigrams.groupBy("before").agg(*totals, *left)
     word_ratios = single.select("after", F.lit(True).alias("telling"))
     pairs = told_pairs.join(before, "before").join(after, "after").join(word_ratios, "after", "left")
     # The continuation counts of a word that tells nothing are the shared ones in both models.

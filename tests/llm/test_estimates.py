@@ -74,3 +74,20 @@ def test_each_class_backs_off_by_its_own_weight(spark):
     for before, after in bigrams:
         key = toxicity.pair_key(np.array([before]), np.array([after]))[0]
         assert abs(found[int(key)] - np.log(chance(before, after, 0) / chance(before, after, 1))) < 1e-9
+
+
+def test_joins_do_not_repeat_the_bigrams_of_telling_words(spark, monkeypatch):
+    # Word 10 starts 500 bigrams, of which one tells the classes apart.
+    counts = {1000: (400, 0)} | {1001 + i: (1, 1) for i in range(500)}
+    rows = [(before, word, *count) for before in (10, toxicity.ANY) for word, count in counts.items()]
+    counts = spark.createDataFrame(rows, "before long, after long, t long, o long")
+    found, join = [], type(counts).join
+
+    def counted(*args, **kwargs):
+        found.append(join(*args, **kwargs))
+        return found[-1]
+
+    monkeypatch.setattr(type(counts), "join", counted)
+    model = toxicity._model(counts, {"t": 1000, "o": 1000})
+    assert len(model.pairs[0]) == len(model.words[0]) == 1
+    assert max(df.count() for df in found) == 1
