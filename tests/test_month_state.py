@@ -65,6 +65,23 @@ def test_cutoff_does_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_micro_batch_is_read_once_for_its_marks_and_once_to_merge(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job = StreamingFactWithCutoff(spark, work_folder(spark, "cutoff"), 90)
+    job.handle(_copies(spark, (1, 1, "2017-02-01", "1/5/17", "$1"), (2, 1, "2017-02-01", "1/6/17", "$2")), 0)
+    later = _copies(spark, (1, 2, "2017-02-02", "2/5/17", "$4"), (3, 2, "2017-09-01", "1/6/17", "$8"), (4, 2, "2017-02-02", "1/7/17", "$16"))
+    job.handle(later.mapInArrow(counted, later.schema), 1)
+    assert read.value == 2 * 3
+    assert _sales(job.upsert.fact()) == {"2017-01": Decimal(18), "2017-02": Decimal(4)}
+    assert [r["line_key"] for r in job.late_copies().collect()] == [3]
+
+
 def test_load_leaves_the_files_of_other_months(spark):
     root = work_folder(spark, "months")
     job = loads.LineUpsert(spark, root)
