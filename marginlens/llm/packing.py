@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,6 +35,16 @@ CLASSES = 128
 GAP = 0.005
 #: Pieces that one window of the training order holds, on average.
 WINDOW_PIECES = 4_000
+#: Text that a task encodes at once; words that come back in it are looked up once.
+TEXT_BYTES = 4 << 20
+
+
+def parts_of_size(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the bytes of a text column pass multiples of ``size``."""
+    before = np.cumsum([0, *pc.binary_length(batch.column(column)).fill_null(0).to_pylist()])[:-1]
+    cuts = np.flatnonzero(np.diff(before // size, prepend=-1, append=-1))
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        yield batch.slice(low, high - low)
 
 
 def token_pieces(
@@ -54,12 +65,11 @@ def token_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(definition.value)
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
+            for part in parts_of_size(batch, "text", TEXT_BYTES):
                 rows: list[tuple] = []
-                places = part.column("position").to_pylist()
-                for doc_id, text, place in zip(part.column("doc_id").to_pylist(), part.column("text"), places, strict=True):
-                    ids = encoder.encode(text.as_py() or "") + end
+                found = encoder.encode_texts(part.column("text"))
+                for doc_id, ids, place in zip(part.column("doc_id").to_pylist(), found, part.column("position").to_pylist(), strict=True):
+                    ids += end
                     total = len(ids) // 4
                     rows += [
                         (doc_id, at, min(capacity, total - at), total, ids[4 * at : 4 * (at + capacity)], place)

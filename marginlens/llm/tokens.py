@@ -5,15 +5,19 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker keeps at hand, about 110 MB; the store starts anew when full.
-WORDS_KEPT = 700_000
-#: Punctuation that may follow a word.
-ENDINGS = b".,;:!?#$%&*"
+#: Words whose ids a worker keeps at hand, about 30 MB; when full, only those of the present texts stay.
+WORDS_KEPT = 1_000_000
+#: A letter and punctuation that may follow a word; no token holds both.
+ENDING = r"([a-z])([.,;:!?#$%&*])"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,6 +25,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def binary_array(data: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between neighbouring ``bounds``, which count bytes."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def joined_ids(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Ids of each text, joined from those of its words; ``encode`` gets each distinct word once."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    _, ends, data = ids.buffers()
+    return binary_array(data, np.frombuffer(ends, np.int64)[words.offsets.to_numpy()])
+
+
 class WordEncoder:
     """Encodes each distinct word once.
 
@@ -36,41 +55,52 @@ class WordEncoder:
         self.special = {token["content"]: np.array([token["id"]], "<u4").tobytes() for token in added}
         names = sorted(self.special, key=len, reverse=True)
         self.names = re.compile(f"({'|'.join(map(re.escape, names))})" if names else "(?!)")
-        # The letters a to z need neither normalising nor splitting.
-        bare = json.loads(definition) | {"added_tokens": [], "normalizer": None, "pre_tokenizer": None}
-        self.letters = Tokenizer.from_str(json.dumps(bare))
-        self.known: dict[bytes, bytes] = {}
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers, as the plain tokenizer gives them."""
-        if not self.names.search(text):
-            return self._ordinary(text)
-        return b"".join(self.special.get(part) or self._ordinary(part) for part in self.names.split(text))
-
-    def _ordinary(self, text: str) -> bytes:
-        parts = text.encode().lower().split()
-        new = set(parts).difference(self.known)
-        if new:
-            if len(self.known) > WORDS_KEPT:
-                self.known.clear()
-                new = set(parts)
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, parts))
-
-    def _learn(self, new: set[bytes]) -> None:
-        ended = []
-        for part in new:
-            word = part.rstrip(ENDINGS)
-            if word != part and word[-1:].isalpha():
-                ended.append((part, word, part[len(word) :]))
-        whole = new.difference([part for part, _, _ in ended])
-        whole.update([word for _, word, _ in ended], [ending for _, _, ending in ended])
-        missing = whole.difference(self.known)
-        letters = [word for word in missing if word.isalpha()]
-        for tokenizer, some in ((self.letters, letters), (self.tokenizer, list(missing.difference(letters)))):
-            encoded = tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-            self.known.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(some, encoded, strict=True))
-        self.known.update((part, self.known[word] + self.known[ending]) for part, word, ending in ended)
+        return self.encode_texts(pa.array([text]))[0]
+
+    def encode_texts(self, texts: pa.Array) -> list[bytes]:
+        """Like ``encode`` for each text of an Arrow array; best for some megabytes at once.  A null text has no ids."""
+        texts = texts.fill_null("")
+        if not any(pc.any(pc.match_substring(texts, name)).as_py() for name in self.special):
+            return self._ordinary(texts)
+        parts = [self.names.split(text) for text in texts.to_pylist()]
+        ids = iter(self._ordinary(pa.array(chain.from_iterable(parts), pa.string())))
+        return [b"".join(self.special.get(part, found) for part, found in zip(some, ids, strict=False)) for some in parts]
+
+    def _ordinary(self, texts: pa.Array) -> list[bytes]:
+        return joined_ids(pc.ascii_lower(texts), self._words_with_endings).to_pylist()
+
+    def _words_with_endings(self, words: pa.Array) -> pa.Array:
+        return joined_ids(pc.replace_substring_regex(words, ENDING, r"\1 \2"), self._known_words)
+
+    def _known_words(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        new = places < 0
+        if new.any():
+            if len(self.words) + new.sum() > WORDS_KEPT:
+                seen = places[~new]
+                self.words, self.ids = self.words.take(pa.array(seen)), self.ids.take(pa.array(seen))
+                places[~new] = np.arange(len(seen))
+            places[new] = len(self.words) + np.arange(new.sum())
+            missing = words.filter(pa.array(new))
+            self.words = pa.concat_arrays([self.words, missing])
+            self.ids = pa.concat_arrays([self.ids, self._new_words(missing.to_pylist())])
+        return self.ids.take(pa.array(places))
+
+    def _new_words(self, words: list[str]) -> pa.Array:
+        # The letters a to z need neither normalising nor splitting.
+        letters = [word.isascii() and word.isalpha() for word in words]
+        others = [word for word, plain in zip(words, letters, strict=True) if not plain]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize = self.tokenizer.model.tokenize
+        ids = [
+            [token.id for token in tokenize(word)] if plain else next(encoded).ids
+            for word, plain in zip(words, letters, strict=True)
+        ]
+        return binary_array(np.fromiter(chain.from_iterable(ids), "<u4"), np.cumsum([0, *map(len, ids)]) * 4)
 
 
 @lru_cache(maxsize=1)

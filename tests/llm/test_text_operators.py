@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm import plain
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from marginlens.llm import (
     quality,
     secrets,
     token_spans,
+    tokens,
     topk_search,
     toxicity,
 )
@@ -147,6 +149,22 @@ def test_names_of_special_tokens_are_encoded_as_by_the_plain_call():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain_call.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_in_use_are_not_encoded_again_when_the_store_is_full(monkeypatch):
+    path = tokenizer_file("word_bpe_49k.json")
+    plain_call = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    monkeypatch.setattr(tokens, "WORDS_KEPT", 12)
+    learnt = []
+    new_words = encoder._new_words
+    monkeypatch.setattr(encoder, "_new_words", lambda words: learnt.extend(words) or new_words(words))
+    for i in range(6):
+        texts = ["The same words, again!", None, "", " \n", f"caf\u00e9{i} rare{'abcdef'[i]} <|endoftext|>the end.\t", "don't stop;a.b"]
+        for text, ids in zip(texts, encoder.encode_texts(pa.array(texts)), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain_call.encode(text or "", add_special_tokens=False).ids, text
+    assert learnt.count("same") == learnt.count("the") == 1
+
+
 def test_packed_sequences_follow_the_training_order(spark, monkeypatch):
     monkeypatch.setattr(packing, "WINDOW_PIECES", 100)
     docs = table(spark, {i: prose(i, 5 + i * 7 % 90) for i in range(500)} | {1000: prose(1000, 900)})
