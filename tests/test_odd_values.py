@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from marginlens.functions import parse_money, parse_yy_date
+from marginlens.functions import parse_count, parse_money, parse_yy_date
 
 
 def test_odd_money_and_date_texts(spark):
@@ -14,3 +14,11 @@ def test_odd_money_and_date_texts(spark):
     for values, parse in ((money, parse_money), (dates, parse_yy_date)):
         df = spark.createDataFrame([(v,) for v in values], "v string")
         assert dict(df.select("v", parse("v")).collect()) == values
+
+
+def test_line_separators_after_counts_and_dates_give_null(spark):
+    counts = {"12": 12, " 0012\t": 12, "12\u2028": None, "1,234": None, "-1": None, "9223372036854775808": None}
+    dates = {"1/2/15": dt.date(2015, 1, 2), "1/2/15\u2028": None, "1/2/15\u0085": None}
+    for values, parse in ((counts, parse_count), (dates, parse_yy_date)):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        assert dict(df.select("v", parse("v")).collect()) == values
