conformed_monthly_fact: join products without shuffling every line

Symptom: conformed_monthly_fact shuffled all ledger lines by product, once for the fact and once for the list of lines without an entry, and computed the canonical text of the product for every line.
Evidence: Spark guessed the size of the product list from the size of the ledger, and its filter for missing canonical forms ran before spellings were made distinct.
Fix: The entries of the product spellings are computed once and kept for both tables, so Spark joins them by their real size; a left join leaves the canonical form to distinct spellings.
Effect: at 1 GB of input CPU 658 -> 573 s, shuffle 2.92 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2509 -> 2059 s, shuffle 17.40 -> 10.84 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.07 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 646 -> 584 s, shuffle 2.91 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,25 +17,29 @@ FAMILY = ["product_line", "product_type", "type"]
 
 
 def product_entries(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The catalog entry of each exact product spelling in ``lines`` that has one.
+    """The catalog entry of each exact product spelling in ``lines``, NULL without one.
 
     Spelling and entry share their canonical form; of several entries, the smallest
-    product counts.  The canonical form is computed once for each spelling.
+    product counts.  The canonical form is computed once for each spelling: for an inner
+    join, Spark would look for missing forms first, and compute one for every line.
     """
     spellings = lines.select("product").where(F.col("product").isNotNull()).distinct()
     entry = F.struct("product", *FAMILY)
     entries = catalog.groupBy(canonical_text("product").alias("_form")).agg(F.min(entry).alias("entry"))
-    return spellings.withColumn("_form", canonical_text("product")).join(entries, "_form").select("product", "entry")
+    return spellings.withColumn("_form", canonical_text("product")).join(entries, "_form", "left").select("product", "entry")
 
 
-def conform(lines: DataFrame, areas: DataFrame, catalog: DataFrame) -> DataFrame:
+def conform(lines: DataFrame, areas: DataFrame, catalog: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Lines with territory and product columns from the reference lists; NULL without an entry.
 
     ``lines`` has the typed ledger columns.  Added are ``no_area`` and ``no_product``,
-    true where an entry is missing.
+    true where an entry is missing.  ``entries`` may hold the ``product_entries`` of the lines,
+    for callers that have kept them.
     """
+    if entries is None:
+        entries = product_entries(lines, catalog)
     places = areas.groupBy("area_code").agg(F.min(F.struct(*PLACE)).alias("place"))
-    matched = lines.join(places, "area_code", "left").join(product_entries(lines, catalog), "product", "left")
+    matched = lines.join(places, "area_code", "left").join(entries, "product", "left")
     repaired = {c: F.col(f"place.{c}") for c in PLACE} | {c: F.col(f"entry.{c}") for c in ["product", *FAMILY]}
     others = [c for c in lines.columns if c not in repaired]
     missing = [F.col("place").isNull().alias("no_area"), F.col("entry").isNull().alias("no_product")]

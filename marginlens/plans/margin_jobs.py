@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import cleaning, conforming, margin_changes
@@ -41,6 +42,13 @@ def conformed_monthly_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = cleaning.current_values(ledger_raw(spark, base_dir), ["area_code", "product", "order_date_mdy", *FACT_MEASURES])
     checkpoint_root(spark)
     lines = cleaning.add_order_month(rows).drop("order_date_mdy").checkpoint()
-    conformed = conforming.conform(lines, area_codes(spark, base_dir), product_catalog(spark, base_dir))
-    store.save_table(conforming.lines_without_entry(conformed), "lines_without_entry")
-    return store.save_table(conforming.conformed_fact(conformed), "conformed_monthly_fact")
+    catalog = product_catalog(spark, base_dir)
+    entries = conforming.product_entries(lines, catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Once the entries are there, Spark knows their size, and shuffles the lines to join them only if it must.
+        entries.count()
+        conformed = conforming.conform(lines, area_codes(spark, base_dir), catalog, entries)
+        store.save_table(conforming.lines_without_entry(conformed), "lines_without_entry")
+        return store.save_table(conforming.conformed_fact(conformed), "conformed_monthly_fact")
+    finally:
+        entries.unpersist()

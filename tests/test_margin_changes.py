@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from oracle import assert_same_rows
+from pyspark.sql import functions as F
 
-from marginlens.operators import margin_changes
+from marginlens.operators import conforming, margin_changes
 from marginlens.plans import loads, margin_jobs, margin_sql, store
 from marginlens.schema import FACT_MEASURES, RAW_SCHEMA
 
@@ -59,3 +61,37 @@ def test_conformed_fact_keeps_totals_and_lists_lines_without_an_entry(spark, sf0
     listed = store.load_table(spark, "lines_without_entry").groupBy("reason").count().collect()
     missing = {"unknown_area_code": fact.where("state IS NULL"), "unknown_product": fact.where("product IS NULL")}
     assert {r.reason: r["count"] for r in listed} == {k: v.selectExpr("sum(source_lines)").first()[0] for k, v in missing.items()}
+
+
+def test_lines_are_not_shuffled_to_join_a_short_list_of_products(spark, sf001, monkeypatch):
+    plans, save = {}, store.save_table
+
+    def planned(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return save(df, name)
+
+    monkeypatch.setattr(store, "save_table", planned)
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # less than the lines have, more than their products
+    try:
+        margin_jobs.conformed_monthly_fact(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert sorted(plans) == ["conformed_monthly_fact", "lines_without_entry"]
+    assert all("BroadcastHashJoin [product#" in plan for plan in plans.values())
+
+
+def test_canonical_form_is_computed_for_spellings_not_for_lines(spark, monkeypatch):
+    given = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("string")
+    def lowered(texts: pd.Series) -> pd.Series:
+        given.add(len(texts))
+        return texts.str.lower()
+
+    monkeypatch.setattr(conforming, "canonical_text", lowered)
+    lines = spark.range(3000).select(F.element_at(F.array(*map(F.lit, ["Tea", "TEA", "Milk"])), (F.col("id") % 3 + 1).cast("int")).alias("product"))
+    catalog = spark.createDataFrame([("tea", "Leaves", "Tea", "Regular")], ["product", *conforming.FAMILY])
+    found = conforming.product_entries(lines, catalog).collect()
+    assert {r["product"]: r["entry"]["product"] for r in found if r["entry"]} == {"Tea": "tea", "TEA": "tea"}
+    assert given.value < 10
