@@ -12,7 +12,7 @@ from marginlens.operators import trends
 from marginlens.plans import loads, store
 from marginlens.schema import FACT_KEYS, FACT_MEASURES, LEDGER_COLUMNS, RAW_SCHEMA
 from marginlens.session import STEADY_SPLITS, work_folder
-from marginlens.streaming.ledger_stream import StreamingFactWithCutoff
+from marginlens.streaming.ledger_stream import StreamingFact, StreamingFactWithCutoff
 
 
 def _copies(spark, *copies):
@@ -82,6 +82,25 @@ def test_micro_batch_is_read_once_for_its_marks_and_once_to_merge(spark):
     assert [r["line_key"] for r in job.late_copies().collect()] == [3]
 
 
+def test_micro_batch_without_cutoff_is_read_once_to_find_months_and_once_to_merge(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job = StreamingFact(spark, work_folder(spark, "stream"))
+    first = _copies(spark, (1, 1, "2017-02-01", "1/5/17", "$1"), (2, 1, "2017-02-01", "1/6/17", "$2"))
+    job.handle(first.mapInArrow(counted, first.schema), 0)
+    assert read.value == 2
+    later = _copies(spark, (1, 2, "2017-02-02", "2/5/17", "$4"), (3, 2, "2017-09-01", None, "$8"), (None, 2, "2017-02-02", "1/7/17", "$16"))
+    job.handle(later.mapInArrow(counted, later.schema), 1)
+    assert read.value == 2 + 2 * 3
+    found = {r["order_month"] and r["order_month"].month: r["sales"] for r in job.upsert.fact().collect()}
+    assert found == {1: Decimal(18), 2: Decimal(4), None: Decimal(8)}
+
+
 def test_load_leaves_the_files_of_other_months(spark):
     root = work_folder(spark, "months")
     job = loads.LineUpsert(spark, root)
